@@ -17,11 +17,11 @@ from ledgerwatch.functions import parsing as P
 
 
 def missing_from(feed: DataFrame, feed_key: Column, ledger: DataFrame, ledger_key: Column,
-                 keep: Sequence[str]) -> DataFrame:
-    """Distinct feed rows (``keep`` columns and the key) whose key the ledger lacks."""
+                 keep: Sequence[str], key_name: str = "key") -> DataFrame:
+    """Distinct feed rows (``keep`` columns and the key as ``key_name``) whose key the ledger lacks."""
     keys = ledger.select(ledger_key.alias("__ledger_key")).where(F.col("__ledger_key").isNotNull()).distinct()
-    rows = feed.select(*keep, feed_key.alias("__feed_key")).distinct()
-    return rows.join(keys, F.col("__feed_key") == F.col("__ledger_key"), "left_anti")
+    rows = feed.select(*keep, feed_key.alias(key_name)).distinct()
+    return rows.join(keys, F.col(key_name) == F.col("__ledger_key"), "left_anti")
 
 
 def snapshot_diff(current: DataFrame, previous: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -252,8 +252,7 @@ def missing_from_ledger(spark: SparkSession, data_dir: str, period: AuditPeriod
     feed = t.partner_feed.where((d >= F.lit(period.year_start)) & (d <= F.lit(period.previous))
                                 & F.trim("claim_key").rlike(r"^[0-9]+\z"))
     ledger = t.ledger("assignments", period.cutoff)
-    out = C.missing_from(feed, F.trim("claim_key"), ledger, F.trim("claim_no"), ["sheet"])
-    return out.select("sheet", F.col("__feed_key").alias("claim_key"))
+    return C.missing_from(feed, F.trim("claim_key"), ledger, F.trim("claim_no"), ["sheet"], "claim_key")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
