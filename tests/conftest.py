@@ -18,6 +18,7 @@ def spark():
         .appName("ledgerwatch-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("ledgerwatch.output.dir", f"{scratch}/out")
         .getOrCreate()
     )
