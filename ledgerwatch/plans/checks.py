@@ -151,6 +151,12 @@ def _counterparty(t, p, df):
     return df, R.check_counterparty("lead_share", "coinsurer", F.col("_coinsurer_ok"), name="counterparty")
 
 
+def _proposal_counterparty(t, p, df):
+    df = L.flag_matches(df, t.reference_list("coinsurers"), [(F.col("coinsurer"), "value")], "_coinsurer_ok")
+    full = F.coalesce(P.parse_share("lead_share") == 1, F.lit(False))
+    return df, R.Rule("proposal_counterparty", full | F.col("_coinsurer_ok"), ("lead_share", "coinsurer"))
+
+
 def _co_insured() -> Column:
     return F.trim(F.col("issuance_type")) != "DIRECTO"
 
@@ -272,6 +278,8 @@ CHECKS: dict[str, Check] = {c.name: c for c in [
     Check("check_against_master", "payments", False, _against_master),
     Check("check_lead_share_master", "payments", False, _lead_share_master),
     Check("check_composed_lookup", "proposals", False, _composed_lookup),
+    Check("check_proposal_master", "proposals", False, _against_master),
+    Check("check_proposal_counterparty", "proposals", False, _proposal_counterparty),
     Check("apply_exemptions", "payments", False, _bank_pair),
 ]}
 
@@ -328,3 +336,5 @@ check_against_master = _job("check_against_master")
 check_lead_share_master = _job("check_lead_share_master")
 check_composed_lookup = _job("check_composed_lookup")
 apply_exemptions = _job("apply_exemptions")
+check_proposal_master = _job("check_proposal_master")
+check_proposal_counterparty = _job("check_proposal_counterparty")
