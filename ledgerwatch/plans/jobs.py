@@ -52,7 +52,7 @@ def multi_key_duplicates(spark: SparkSession, data_dir: str, period: AuditPeriod
     found = D.multi_key_duplicates(rows)
     ex = t.exemptions.where(F.col("rule") == "duplicates").select(
         *[F.trim(F.col(f"key_{i}")).alias(f"key_{i}") for i in range(1, 8)])
-    kept = apply_exemptions(found, ex, [F.col(f"k{i}") for i in range(1, 8)], mode="any")
+    kept = apply_exemptions(found, ex, [F.trim(F.col(f"k{i}")) for i in range(1, 8)], mode="any")
     return kept.select("source", "row_id", "claim_no", "filing_id")
 
 
@@ -65,7 +65,7 @@ def carryover_duplicates(spark: SparkSession, data_dir: str, period: AuditPeriod
     found = D.carryover_duplicates(current, prior)
     ex = t.exemptions.where(F.col("rule") == "duplicates").select(
         *[F.trim(F.col(f"key_{i}")).alias(f"key_{i}") for i in range(1, 8)])
-    kept = apply_exemptions(found, ex, [F.col(f"k{i}") for i in range(1, 8)], mode="all")
+    kept = apply_exemptions(found, ex, [F.trim(F.col(f"k{i}")) for i in range(1, 8)], mode="all")
     return kept.select("source", "row_id", "claim_no", "filing_id")
 
 

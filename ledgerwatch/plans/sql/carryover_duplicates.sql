@@ -22,4 +22,4 @@ WITH cur AS (
 )
 SELECT source, row_id, claim_no, filing_id FROM cur c
 WHERE c.k1 IN (SELECT k1 FROM prior) AND c.k2 IN (SELECT k2 FROM prior) AND c.k3 IN (SELECT k3 FROM prior) AND c.k4 IN (SELECT k4 FROM prior) AND c.k5 IN (SELECT k5 FROM prior) AND c.k6 IN (SELECT k6 FROM prior) AND c.k7 IN (SELECT k7 FROM prior)
-  AND NOT (c.k1 IN (SELECT key_1 FROM ex WHERE key_1 IS NOT NULL) AND c.k2 IN (SELECT key_2 FROM ex WHERE key_2 IS NOT NULL) AND c.k3 IN (SELECT key_3 FROM ex WHERE key_3 IS NOT NULL) AND c.k4 IN (SELECT key_4 FROM ex WHERE key_4 IS NOT NULL) AND c.k5 IN (SELECT key_5 FROM ex WHERE key_5 IS NOT NULL) AND c.k6 IN (SELECT key_6 FROM ex WHERE key_6 IS NOT NULL) AND c.k7 IN (SELECT key_7 FROM ex WHERE key_7 IS NOT NULL))
+  AND NOT (trim(c.k1) IN (SELECT key_1 FROM ex WHERE key_1 IS NOT NULL) AND trim(c.k2) IN (SELECT key_2 FROM ex WHERE key_2 IS NOT NULL) AND trim(c.k3) IN (SELECT key_3 FROM ex WHERE key_3 IS NOT NULL) AND trim(c.k4) IN (SELECT key_4 FROM ex WHERE key_4 IS NOT NULL) AND trim(c.k5) IN (SELECT key_5 FROM ex WHERE key_5 IS NOT NULL) AND trim(c.k6) IN (SELECT key_6 FROM ex WHERE key_6 IS NOT NULL) AND trim(c.k7) IN (SELECT key_7 FROM ex WHERE key_7 IS NOT NULL))

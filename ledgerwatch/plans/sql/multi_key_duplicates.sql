@@ -13,4 +13,4 @@ WITH rows AS (
 )
 SELECT source, row_id, claim_no, filing_id FROM rows r
 WHERE (SELECT count(*) FROM rows x WHERE x.k1 = r.k1) >= 2 AND (SELECT count(*) FROM rows x WHERE x.k2 = r.k2) >= 2 AND (SELECT count(*) FROM rows x WHERE x.k3 = r.k3) >= 2 AND (SELECT count(*) FROM rows x WHERE x.k4 = r.k4) >= 2 AND (SELECT count(*) FROM rows x WHERE x.k5 = r.k5) >= 2 AND (SELECT count(*) FROM rows x WHERE x.k6 = r.k6) >= 2 AND (SELECT count(*) FROM rows x WHERE x.k7 = r.k7) >= 2
-  AND NOT EXISTS (SELECT 1 FROM ex WHERE ex.key_1 = r.k1 OR ex.key_2 = r.k2 OR ex.key_3 = r.k3 OR ex.key_4 = r.k4 OR ex.key_5 = r.k5 OR ex.key_6 = r.k6 OR ex.key_7 = r.k7)
+  AND NOT EXISTS (SELECT 1 FROM ex WHERE ex.key_1 = trim(r.k1) OR ex.key_2 = trim(r.k2) OR ex.key_3 = trim(r.k3) OR ex.key_4 = trim(r.k4) OR ex.key_5 = trim(r.k5) OR ex.key_6 = trim(r.k6) OR ex.key_7 = trim(r.k7))
