@@ -54,6 +54,18 @@ def filter_month(d: Column, cutoff: dt.date) -> Column:
     return (d >= F.lit(start)) & (d < F.lit(nxt))
 
 
+def filter_closed_period(d: Column, start: dt.date, cutoff: dt.date) -> Column:
+    """The period already reported: after ``start`` and before the cutoff moved back one month."""
+    from ledgerwatch.plans.period import shift_months
+
+    return (d > F.lit(start)) & (d < F.lit(shift_months(cutoff, -1)))
+
+
+def split_by_status(df: DataFrame, col: str, token: str = "procesado") -> DataFrame:
+    """Adds ``processed``: the trimmed, lower-cased status contains ``token`` (null is not processed)."""
+    return df.withColumn("processed", F.coalesce(F.lower(F.trim(F.col(col))).contains(token), F.lit(False)))
+
+
 def filter_id_year(id_col: str, year: int) -> Column:
     """Ids that start with the given year."""
     return F.col(id_col).startswith(str(year))

@@ -37,8 +37,9 @@ CELL_POSITIONS = {
 
 
 def _in_closed_period(date_col: str, period: AuditPeriod):
-    d = P.parse_date(date_col)
-    return (d > F.lit(period.closing)) & (d < F.lit(period.closed_before))
+    from ledgerwatch.operators.staging import filter_closed_period
+
+    return filter_closed_period(P.parse_date(date_col), period.closing, period.cutoff)
 
 
 # ---------------------------------------------------------------------------
@@ -316,9 +317,9 @@ def digits_only_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposal rows split into processed and remaining by their typed status; both sides written."""
-    rows = Tables(spark, data_dir).ledger("proposals")
-    flagged = rows.withColumn(
-        "processed", F.coalesce(F.lower(F.trim("status")).contains("procesado"), F.lit(False)))
+    from ledgerwatch.operators.staging import split_by_status as flag_processed
+
+    flagged = flag_processed(Tables(spark, data_dir).ledger("proposals"), "status")
     out_dir = f"{sinks.run_folder(spark, data_dir)}/proposals_by_status"
     sinks.publish_table(flagged.where(F.col("processed")), f"{out_dir}/processed")
     sinks.publish_table(flagged.where(~F.col("processed")), f"{out_dir}/remaining")
@@ -412,7 +413,7 @@ def stage_ledger(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_
 
 def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments as pipe-delimited text with day-first dates and comma-decimal amounts; files written."""
-    from ledgerwatch.sources.export import delimited_fields, write_delimited
+    from ledgerwatch.sources.export import delimited_fields, number_text, write_delimited
 
     rows = Tables(spark, data_dir).ledger("payments")
     fields = delimited_fields(rows, {
@@ -420,7 +421,7 @@ def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
         "filing_id": F.col("filing_id"),
         "policy_no": F.col("policy_no"),
         "movement_date": F.date_format(P.parse_date("movement_date"), "dd/MM/yyyy"),
-        "amount": F.translate(P.parse_amount("amount").cast("string"), ".", ","),
+        "amount": number_text(P.parse_amount("amount"), 2, ",", ""),
     })
     write_delimited(fields.drop("source", "row_id"), f"{sinks.run_folder(spark, data_dir)}/exports/payments", "|")
     names = ["claim_no", "filing_id", "policy_no", "movement_date", "amount"]

@@ -29,6 +29,11 @@ def batch_date_of(file_name: Column) -> Column:
     return F.when(found, F.translate(inner, "-", "/"))
 
 
+def tag_batch_date(df: DataFrame, name_col: str, out: str = "batch_date") -> DataFrame:
+    """Adds the batch date found in each row's file name."""
+    return df.withColumn(out, batch_date_of(F.col(name_col)))
+
+
 def promote_header(raw: DataFrame, file_col: str, row_col: str, header_row: int,
                    cell_cols: list[str], wanted: dict[str, str]) -> DataFrame:
     """Data rows of each file with cells named by that file's header row.
@@ -55,4 +60,4 @@ def load_audit_report(raw: DataFrame) -> DataFrame:
     approved, settled, batch_date.
     """
     report = promote_header(raw, "report_file", "row_no", 4, ["c1", "c2", "c3", "c4", "c5"], REPORT_COLUMNS)
-    return report.withColumn("batch_date", batch_date_of(F.col("report_file")))
+    return tag_batch_date(report, "report_file")

@@ -12,6 +12,18 @@ def delimited_fields(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
                                            for n, c in fields.items()])
 
 
+def number_text(c: Column, decimals: int = 2, decimal_sep: str = ",", thousands_sep: str = "") -> Column:
+    """A number written with fixed decimals and the chosen separators; null stays null."""
+    grouped = F.format_number(c, decimals)
+    marked = F.translate(grouped, ",.", "\u0001" + decimal_sep)
+    return F.regexp_replace(marked, "\u0001", thousands_sep)
+
+
+def drop_trailing(df: DataFrame, keep: int) -> DataFrame:
+    """Keeps the first ``keep`` columns, as an export without the sheet's helper columns."""
+    return df.select(*df.columns[:keep])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str) -> None:
     """Writes ``df`` as ``sep``-delimited text with a header line, replacing earlier output.
 
