@@ -27,10 +27,12 @@ def missing_from(feed: DataFrame, feed_key: Column, ledger: DataFrame, ledger_ke
 def snapshot_diff(current: DataFrame, previous: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct tuples present on one side only, tagged ``current`` or ``previous``.
 
-    Set difference compares nulls as equal and ignores multiplicity.
+    Set difference compares nulls as equal and ignores multiplicity. Each side
+    is made distinct first, so a tuple repeated on many rows is combined
+    map-side before the anti joins shuffle it.
     """
-    cur = current.select(*cols)
-    prev = previous.select(*cols)
+    cur = current.select(*cols).distinct()
+    prev = previous.select(*cols).distinct()
     only_cur = cur.subtract(prev).select(F.lit("current").alias("side"), *cols)
     only_prev = prev.subtract(cur).select(F.lit("previous").alias("side"), *cols)
     return only_cur.unionByName(only_prev)
