@@ -70,16 +70,21 @@ def failing_rows(df: DataFrame, rule: Rule, cells: Sequence[str] | None = None,
 
 
 def _verdicts(rules: Sequence[Rule]) -> Column:
+    # One entry per rule, null where the row passes. Plain conditionals keep
+    # every verdict inside generated code; the nulls are dropped right after
+    # the explode, in the same pipeline.
     structs = [
-        F.struct(
-            F.lit(r.name).alias("rule"),
-            F.array(*[F.lit(c) for c in r.cells]).alias("columns"),
-            F.array(*[F.col(c).cast("string") for c in r.cells]).alias("cells"),
-            r.failed().alias("failed"),
+        F.when(
+            r.failed(),
+            F.struct(
+                F.lit(r.name).alias("rule"),
+                F.array(*[F.lit(c) for c in r.cells]).alias("columns"),
+                F.array(*[F.col(c).cast("string") for c in r.cells]).alias("cells"),
+            ),
         )
         for r in rules
     ]
-    return F.filter(F.array(*structs), lambda s: s["failed"])
+    return F.array(*structs)
 
 
 def run_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -92,6 +97,7 @@ def run_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     f = (
         prepare(df, rules)
         .select(*ROW_KEY, F.explode(_verdicts(rules)).alias("f"))
+        .where(F.col("f").isNotNull())
     )
     return f.select(F.col("f.rule").alias("rule"), *ROW_KEY,
                     F.col("f.columns").alias("columns"), F.col("f.cells").alias("cells"))

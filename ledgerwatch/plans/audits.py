@@ -57,50 +57,54 @@ def _as_findings(df: DataFrame, rule: str, cells: list[str]) -> DataFrame:
     )
 
 
-def _log(spark: SparkSession, data_dir: str, findings: DataFrame, period: AuditPeriod) -> DataFrame:
+def _log(spark: SparkSession, data_dir: str, findings: DataFrame, rules: list[str],
+         period: AuditPeriod) -> DataFrame:
+    """Writes the run's findings partitioned by run and rule and returns them as logged.
+
+    The read-back names the run and rule partitions, so it lists only those.
+    """
     path = f"{sinks.run_folder(spark, data_dir)}/findings"
     logged = findings.withColumn("run_id", F.lit(period.tag))
     sinks.overwrite_partitions(logged, path, ["run_id", "rule"])
     return (spark.read.schema(logged.schema).parquet(path)
-            .where(F.col("run_id") == period.tag)
-            .join(findings.select("rule").distinct(), "rule", "left_semi")
+            .where((F.col("run_id") == period.tag) & F.col("rule").isin(rules))
             .select(*findings.columns))
 
 
-def _row_findings(t: Tables, ledger: str, period: AuditPeriod) -> DataFrame:
+def _row_findings(t: Tables, ledger: str, period: AuditPeriod) -> tuple[DataFrame, list[str]]:
     df, rules = suite(t, ledger, period)
-    return run_rules(df, rules)
+    return run_rules(df, rules), [r.name for r in rules]
 
 
 def audit_payments(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Payments audit: row and co-insurance rules, voucher gaps and state, control totals and reports."""
     t = Tables(spark, data_dir)
-    findings = _row_findings(t, "payments", period)
+    findings, names = _row_findings(t, "payments", period)
     jobs.voucher_gap_run(spark, data_dir, period)
     jobs.payments_monthly_report(spark, data_dir)
     out_dir = sinks.run_folder(spark, data_dir)
     sinks.publish_table(jobs.sum_measures(spark, data_dir), f"{out_dir}/reports/payments_measures")
     sinks.publish_table(jobs.check_control_totals(spark, data_dir), f"{out_dir}/reports/payments_control_totals")
-    return _log(spark, data_dir, findings, period)
+    return _log(spark, data_dir, findings, names, period)
 
 
 def audit_objections(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Objections audit: row rules with the time bar, voucher gaps and state, the monthly count gate and report."""
     t = Tables(spark, data_dir)
-    findings = _row_findings(t, "objections", period)
+    findings, names = _row_findings(t, "objections", period)
     jobs.objection_voucher_gaps(spark, data_dir, period)
     gate = jobs.objections_count_gate(spark, data_dir, period)
     if gate.where(~F.col("matches")).isEmpty():
         sinks.publish_table(jobs.objections_monthly_count(spark, data_dir, period),
                             f"{sinks.run_folder(spark, data_dir)}/reports/objections_monthly_count")
-    return _log(spark, data_dir, findings, period)
+    return _log(spark, data_dir, findings, names, period)
 
 
 def audit_assignments(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Assignments audit: row rules, seven-key and carried-over duplicates, coverage dependency,
     partner-feed and snapshot checks; reports are published only when the closed months agree."""
     t = Tables(spark, data_dir)
-    findings = _row_findings(t, "assignments", period)
+    findings, names = _row_findings(t, "assignments", period)
     dup = _as_findings(jobs.multi_key_duplicates(spark, data_dir, period), "duplicate_keys",
                        ["claim_no", "filing_id"])
     carried = _as_findings(jobs.carryover_duplicates(spark, data_dir, period), "carried_over_duplicate",
@@ -113,14 +117,16 @@ def audit_assignments(spark: SparkSession, data_dir: str, period: AuditPeriod =
     sinks.publish_table(jobs.snapshot_diff(spark, data_dir, period),
                         f"{out_dir}/reconcile/{period.tag}/snapshot_diff")
     jobs.month_end_gate(spark, data_dir, period)
-    return _log(spark, data_dir, findings.unionByName(dup).unionByName(carried).unionByName(dep), period)
+    extra = ["duplicate_keys", "carried_over_duplicate", "coverage_dependency"]
+    return _log(spark, data_dir, findings.unionByName(dup).unionByName(carried).unionByName(dep), names + extra,
+                period)
 
 
 def audit_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Proposal batch audit: reconciliation with the audit report, amount mismatches, ids repeated
     in the batch or in history, id and amount formats, and the proposal row rules."""
     t = Tables(spark, data_dir)
-    findings = _row_findings(t, "proposals", period)
+    findings, names = _row_findings(t, "proposals", period)
     recon = jobs.reconcile_proposals(spark, data_dir)
     counts = jobs.occurrence_count(spark, data_dir)
     hist = jobs.count_in_history(spark, data_dir, period)
@@ -154,4 +160,5 @@ def audit_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod = JU
     all_findings = findings
     for e in extra:
         all_findings = all_findings.unionByName(e)
-    return _log(spark, data_dir, all_findings, period)
+    return _log(spark, data_dir, all_findings, names + ["amount_mismatch", "repeated_id", "repeated_key", "id_format",
+                                                       "amount_format"], period)
