@@ -32,7 +32,7 @@ def add_lookup(df: DataFrame, lookup: Lookup) -> DataFrame:
 def _add_prefix_lookup(df: DataFrame, lookup: PrefixLookup) -> DataFrame:
     # One equality join per distinct prefix length; the lengths are a handful
     # of small integers, so collecting them costs one tiny aggregate.
-    values = lookup.values.select("value").where(F.length("value") > 0)
+    values = lookup.values.select("value").where(F.col("value").isNotNull())
     lengths = sorted(r[0] for r in values.select(F.length("value")).distinct().collect())
     flags = []
     for n in lengths:

@@ -88,3 +88,9 @@ def test_prefix_lookup(spark):
     df = ledger(spark, [("3100001",), ("3500002",), ("3600003",), (None,), (" 310",)], ["policy"])
     prefixes = spark.createDataFrame([("31",), ("35",)], "value string")
     assert failing_ids(df, R.check_prefix("policy", prefixes)) == [2, 3, 4]
+
+
+def test_empty_prefix_admits_every_value(spark):
+    df = ledger(spark, [("3100001",), ("9",), (None,)], ["policy"])
+    prefixes = spark.createDataFrame([("",), ("31",)], "value string")
+    assert failing_ids(df, R.check_prefix("policy", prefixes)) == [2]
