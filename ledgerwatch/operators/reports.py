@@ -19,7 +19,7 @@ MONTH_COLUMNS = tuple(m.lower() for m in SPANISH_MONTHS)
 
 
 def monthly_matrix(df: DataFrame, row: Column, month: Column, cell: Column,
-                   total_label: str = "TOTAL") -> DataFrame:
+                   total_label: str = "TOTAL", cell_type: str = "long") -> DataFrame:
     """Line x month matrix with a total row.
 
     ``cell`` is an aggregate over the rows of one line and calendar month
@@ -34,7 +34,7 @@ def monthly_matrix(df: DataFrame, row: Column, month: Column, cell: Column,
         .agg(cell.alias("__cell"))
     )
     wide = long.groupBy("line").agg(*[
-        F.coalesce(F.sum(F.when(F.col("__month") == i, F.col("__cell"))), F.lit(0)).cast("long").alias(name)
+        F.coalesce(F.sum(F.when(F.col("__month") == i, F.col("__cell"))), F.lit(0)).cast(cell_type).alias(name)
         for i, name in enumerate(MONTH_COLUMNS, start=1)
     ])
     return with_total_row(wide, "line", MONTH_COLUMNS, total_label)

@@ -143,6 +143,30 @@ def payments_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.order_report(published)
 
 
+def _payments_matrix(spark: SparkSession, data_dir: str, cell, cell_type: str, name: str) -> DataFrame:
+    rows = Tables(spark, data_dir).ledger("payments")
+    report = A.monthly_matrix(rows, F.trim("line"), F.month(P.parse_date("sent_date")), cell, cell_type=cell_type)
+    published = sinks.publish_table(report, f"{sinks.run_folder(spark, data_dir)}/reports/{name}")
+    return A.order_report(published)
+
+
+def payments_lead_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead insurer amounts by line and month sent, each cell rounded to cents, with a total row; published."""
+    cell = P.round_cents(F.sum(P.amount_or_zero("lead_amount")))
+    return _payments_matrix(spark, data_dir, cell, "decimal(18,2)", "payments_lead_monthly")
+
+
+def payments_partner_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-insurer amounts by line and month sent, each cell rounded to cents, with a total row; published."""
+    cell = P.round_cents(F.sum(P.amount_or_zero("partner_amount")))
+    return _payments_matrix(spark, data_dir, cell, "decimal(18,2)", "payments_partner_monthly")
+
+
+def payments_monthly_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows with an amount by line and month sent, with a total row; published."""
+    return _payments_matrix(spark, data_dir, F.count(F.col("amount")), "long", "payments_monthly_count")
+
+
 def sum_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, lead and partner totals per payment line, with a total row."""
     rows = Tables(spark, data_dir).ledger("payments")
