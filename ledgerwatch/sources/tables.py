@@ -101,10 +101,16 @@ class Tables:
         return self.read("client_roster")
 
     def reference_list(self, list_name: str) -> DataFrame:
-        """One allow-list as a one-column ``value`` frame; nulls dropped, values distinct."""
+        """One allow-list as a one-column ``value`` frame; nulls dropped, values distinct.
+
+        The reference lists are a small table of fixed size, so the list is
+        made distinct in a single task, with no shuffle, and then broadcast by
+        the join that uses it.
+        """
         return (
             self.reference_lists.where((F.col("list_name") == list_name) & F.col("value").isNotNull())
             .select("value")
+            .coalesce(1)
             .distinct()
         )
 
