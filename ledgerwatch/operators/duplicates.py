@@ -3,7 +3,8 @@
 These are window computations in effect, written as an aggregate joined back
 to the rows: the aggregate combines map-side, so a key that holds a large share
 of all rows costs one partial count per task instead of one giant window
-partition, and adaptive execution splits the hot partition of the join back.
+partition, and the join back spreads hot keys over several tasks
+(:mod:`ledgerwatch.operators.skew`).
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import composite_key
+from ledgerwatch.operators.skew import hot_keys_from_counts, salted_join
+
+ROW_IDENTITY = ("source", "row_id")
 
 # The seven duplicate keys of the assignments ledger, as cell lists.
 DUPLICATE_KEYS: tuple[tuple[str, ...], ...] = (
@@ -81,11 +85,13 @@ def carryover_duplicates(current: DataFrame, prior: DataFrame,
     return rows_with_all_keys_in(with_key_values(current, keys), prior_values, n)
 
 
-def occurrence_count(df: DataFrame, key: Column, name: str) -> DataFrame:
+def occurrence_count(df: DataFrame, key: Column, name: str,
+                     identity: Sequence[str] = ROW_IDENTITY) -> DataFrame:
     """Adds ``name``: rows sharing the row's key (0 for a null key)."""
     counts = df.groupBy(key.alias("__occ_key")).agg(F.count(F.lit(1)).alias(name)).where(
         F.col("__occ_key").isNotNull())
-    out = df.join(counts, key == F.col("__occ_key"), "left").drop("__occ_key")
+    hot = hot_keys_from_counts(counts, "__occ_key", name)
+    out = salted_join(df, counts, key, "__occ_key", "left", hot, identity).drop("__occ_key")
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("long")))
 
 
@@ -100,12 +106,13 @@ def check_dependency(df: DataFrame, key: str, value: str, order: Sequence[str])
     distinct_values = F.count_distinct(F.col(value)) + F.max(F.col(value).isNull().cast("int"))
     per_key = (
         df.groupBy(F.col(key).alias("__dep_key"))
-        .agg(first.alias("__first"), distinct_values.alias("__values"))
+        .agg(first.alias("__first"), distinct_values.alias("__values"), F.count(F.lit(1)).alias("__rows"))
         .where(F.col("__values") > 1)
     )
-    out = df.join(per_key, F.col(key).eqNullSafe(F.col("__dep_key")), "inner")
+    hot = hot_keys_from_counts(per_key, "__dep_key", "__rows")
+    out = salted_join(df, per_key, F.col(key), "__dep_key", "inner", hot, order, null_safe=True)
     return out.withColumn("differs", ~F.col(value).eqNullSafe(F.col("__first"))).drop(
-        "__dep_key", "__first", "__values")
+        "__dep_key", "__first", "__values", "__rows")
 
 
 def first_positions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

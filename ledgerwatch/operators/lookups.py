@@ -16,15 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import parsing as P
+from ledgerwatch.operators.skew import hot_keys, salted_join
 
 
 def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column, str]],
-                 flag: str, null_safe: Sequence[bool] | None = None) -> DataFrame:
+                 flag: str, null_safe: Sequence[bool] | None = None,
+                 identity: Sequence[str] | None = None) -> DataFrame:
     """Adds ``flag``: whether some ``lookup`` row equals the row on every pair.
 
     ``pairs`` are (expression over ``df``, column of ``lookup``). ``lookup`` is
     made distinct on those columns first. ``null_safe`` marks pairs where two
-    nulls count as equal.
+    nulls count as equal. For a lookup that grows with the data (a master
+    table), pass the rows' ``identity`` columns: hot values of the first pair
+    are then spread over several tasks (:mod:`ledgerwatch.operators.skew`).
     """
     null_safe = list(null_safe or [False] * len(pairs))
     names = [f"{flag}__k{i}" for i in range(len(pairs))]
@@ -33,11 +37,21 @@ def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column,
         .distinct()
         .withColumn(flag, F.lit(True))
     )
-    cond = None
-    for (expr, _), n, ns in zip(pairs, names, null_safe):
-        term = expr.eqNullSafe(F.col(n)) if ns else expr == F.col(n)
-        cond = term if cond is None else cond & term
-    out = df.join(right, cond, "left").drop(*names)
+    terms = [expr.eqNullSafe(F.col(n)) if ns else expr == F.col(n)
+             for (expr, _), n, ns in zip(pairs, names, null_safe)]
+    if identity is None:
+        cond = terms[0]
+        for term in terms[1:]:
+            cond = cond & term
+        out = df.join(right, cond, "left")
+    else:
+        rest = None
+        for term in terms[1:]:
+            rest = term if rest is None else rest & term
+        first_expr = pairs[0][0]
+        out = salted_join(df, right, first_expr, names[0], "left", hot_keys(df, first_expr), identity,
+                          null_safe=null_safe[0], extra=rest)
+    out = out.drop(*names)
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -53,28 +67,32 @@ def exemption_flag(df: DataFrame, key: Column, exempt_keys: DataFrame, flag: str
 
 
 def apply_exemptions(findings: DataFrame, exemptions: DataFrame, keys: Sequence[Column],
-                     mode: str = "any") -> DataFrame:
+                     mode: str = "any", identity: Sequence[str] = ("source", "row_id")) -> DataFrame:
     """Removes excused findings.
 
     ``exemptions`` has columns ``key_1`` .. ``key_n`` (already trimmed).
     ``any``: a finding is excused when one of its key values equals the value
     in the same position of some exemption row. ``all``: every key value must
     be listed in its position, on any exemption rows.
+
+    Only semi and anti joins are used, so repeated exemption rows need no
+    de-duplication and both join sides come straight from a shuffle, where
+    adaptive execution can split a hot key.
     """
-    flags = []
-    out = findings
-    for i, key in enumerate(keys, start=1):
-        name = f"__exempt_{i}"
-        listed = exemptions.select(F.col(f"key_{i}").alias("value")).where(F.col("value").isNotNull())
-        out = flag_matches(out, listed, [(key, "value")], name)
-        flags.append(F.col(name))
+    def listed(i: int) -> DataFrame:
+        return exemptions.select(F.col(f"key_{i}").alias(f"__ex_{i}")).where(F.col(f"__ex_{i}").isNotNull())
+
     if mode == "any":
-        excused = F.greatest(*flags) if len(flags) > 1 else flags[0]
-    elif mode == "all":
-        excused = F.least(*flags) if len(flags) > 1 else flags[0]
-    else:
-        raise ValueError("mode is 'any' or 'all'")
-    return out.where(~excused).drop(*[f"__exempt_{i}" for i in range(1, len(keys) + 1)])
+        out = findings
+        for i, key in enumerate(keys, start=1):
+            out = out.join(listed(i), key == F.col(f"__ex_{i}"), "left_anti")
+        return out
+    if mode == "all":
+        excused = findings
+        for i, key in enumerate(keys, start=1):
+            excused = excused.join(listed(i), key == F.col(f"__ex_{i}"), "left_semi")
+        return findings.join(excused.select(*identity), list(identity), "left_anti")
+    raise ValueError("mode is 'any' or 'all'")
 
 
 def master_by_key(master: DataFrame, key: str, share: str) -> DataFrame:

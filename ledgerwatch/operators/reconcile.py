@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import parsing as P
+from ledgerwatch.operators.skew import hot_keys, salted_join
 
 
 def missing_from(feed: DataFrame, feed_key: Column, ledger: DataFrame, ledger_key: Column,
@@ -60,7 +61,8 @@ def reconcile_amounts(rows: DataFrame, report: DataFrame, key: Column, report_ke
 
 
 def count_in_history(rows: DataFrame, history: DataFrame, value: Column, history_value: Column,
-                     id_year: Column, run_year: int, name: str) -> DataFrame:
+                     id_year: Column, run_year: int, name: str,
+                     identity: Sequence[str] = ("source", "row_id")) -> DataFrame:
     """Adds ``name``: history rows from the id's year to ``run_year`` with the same value.
 
     0 for ids of the run year, null where the id year is unknown. History is
@@ -75,8 +77,10 @@ def count_in_history(rows: DataFrame, history: DataFrame, value: Column, history
                     & (F.col("__h_year") >= F.col("__year")) & (F.col("__h_year") <= run_year))
         .groupBy("__value", "__year").agg(F.sum("__h_count").alias("__sum"))
     )
-    out = rows.withColumns({"__value_r": value, "__year_r": id_year}).join(
-        sums, (F.col("__value_r") == F.col("__value")) & (F.col("__year_r") == F.col("__year")), "left")
+    keyed = rows.withColumns({"__value_r": value, "__year_r": id_year})
+    hot = hot_keys(keyed, F.col("__value_r"))
+    out = salted_join(keyed, sums, F.col("__value_r"), "__value", "left", hot, identity,
+                      extra=F.col("__year_r") == F.col("__year"))
     result = (
         F.when(F.col("__year_r").isNull(), F.lit(None).cast("long"))
         .when(F.col("__year_r") >= run_year, F.lit(0).cast("long"))

@@ -79,11 +79,15 @@ def fill_down(df: DataFrame, col: str, by: str, order: str) -> DataFrame:
     theirs. The seed is found with one aggregate per group and joined back, so a
     very large group is never gathered into one task.
     """
+    from ledgerwatch.operators.skew import hot_keys_from_counts, salted_join
+
+    seed = F.min(F.when(F.col(col).isNotNull(), F.struct(F.col(order).alias("o"), F.col(col).alias("v"))))
     seeds = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(F.col(by).alias("__seed_by"))
-        .agg(F.min(F.struct(F.col(order).alias("o"), F.col(col).alias("v"))).alias("__seed"))
+        df.groupBy(F.col(by).alias("__seed_by"))
+        .agg(seed.alias("__seed"), F.count(F.lit(1)).alias("__rows"))
     )
-    out = df.join(seeds, F.col(by) == F.col("__seed_by"), "left")
+    hot = hot_keys_from_counts(seeds, "__seed_by", "__rows")
+    out = salted_join(df, seeds.where(F.col("__seed").isNotNull()), F.col(by), "__seed_by", "left", hot,
+                      [by, order])
     filled = F.when(F.col(order) > F.col("__seed.o"), F.col("__seed.v")).otherwise(F.col(col))
-    return out.withColumn(col, filled).drop("__seed_by", "__seed")
+    return out.withColumn(col, filled).drop("__seed_by", "__seed", "__rows")

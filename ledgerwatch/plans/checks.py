@@ -23,6 +23,7 @@ from ledgerwatch.functions import parsing as P
 from ledgerwatch.operators import lookups as L
 from ledgerwatch.operators import rules as R
 from ledgerwatch.operators.engine import failing_rows
+from ledgerwatch.operators.skew import hot_keys, salted_join
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
 from ledgerwatch.sources.audit_report import load_audit_report
 from ledgerwatch.sources.tables import Tables
@@ -175,7 +176,7 @@ def _against_master(t, p, df):
         df, m,
         [(F.trim(F.col("policy_no")), "policy_no"), (F.trim(F.col("holder")), "holder"),
          (F.trim(F.col("holder_doc")), "holder_doc"), (F.trim(F.col("issuance_type")), "issuance_type")],
-        "_master_agrees", null_safe=[False, True, True, True],
+        "_master_agrees", null_safe=[False, True, True, True], identity=["source", "row_id"],
     )
     return df, R.Rule("policy_master_agrees", F.col("_master_agrees"),
                       ("policy_no", "holder", "holder_doc", "issuance_type"))
@@ -185,14 +186,15 @@ def _lead_share_master(t, p, df):
     m = t.policy_master.select(F.trim("policy_no").alias("policy_no"),
                                P.parse_share("lead_share").alias("share")).where(F.col("share").isNotNull())
     df = L.flag_matches(df, m, [(F.trim(F.col("policy_no")), "policy_no"), (P.parse_share("lead_share"), "share")],
-                        "_share_agrees")
+                        "_share_agrees", identity=["source", "row_id"])
     valid = ~F.coalesce(_co_insured(), F.lit(False)) | F.col("_share_agrees")
     return df, R.Rule("lead_share_master", valid, ("policy_no", "lead_share"))
 
 
 def _positive_product(t, p, df):
     m = L.master_by_key(t.policy_master, "policy_no", "lead_share")
-    df = df.join(m, F.trim(F.col("policy_no")) == F.col("__master_key"), "left")
+    key = F.trim(F.col("policy_no"))
+    df = salted_join(df, m, key, "__master_key", "left", hot_keys(df, key), ["source", "row_id"])
     amount = P.parse_amount("amount")
     n = F.col("__master_rows")
     valid = (n >= 1) & (((amount > 0) & (F.col("__master_pos") == n)) | ((amount < 0) & (F.col("__master_neg") == n)))
