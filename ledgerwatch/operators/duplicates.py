@@ -86,9 +86,13 @@ def carryover_duplicates(current: DataFrame, prior: DataFrame,
 
 
 def occurrence_count(df: DataFrame, key: Column, name: str,
-                     identity: Sequence[str] = ROW_IDENTITY) -> DataFrame:
-    """Adds ``name``: rows sharing the row's key (0 for a null key)."""
-    counts = df.groupBy(key.alias("__occ_key")).agg(F.count(F.lit(1)).alias(name)).where(
+                     identity: Sequence[str] = ROW_IDENTITY, base: DataFrame | None = None) -> DataFrame:
+    """Adds ``name``: rows sharing the row's key (0 for a null key).
+
+    Rows are counted on ``base`` when given (the same rows before earlier joins).
+    """
+    source = base if base is not None else df
+    counts = source.groupBy(key.alias("__occ_key")).agg(F.count(F.lit(1)).alias(name)).where(
         F.col("__occ_key").isNotNull())
     hot = hot_keys_from_counts(counts, "__occ_key", name)
     out = salted_join(df, counts, key, "__occ_key", "left", hot, identity).drop("__occ_key")

@@ -21,7 +21,7 @@ from ledgerwatch.operators.skew import hot_keys, salted_join
 
 def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column, str]],
                  flag: str, null_safe: Sequence[bool] | None = None,
-                 identity: Sequence[str] | None = None) -> DataFrame:
+                 identity: Sequence[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Adds ``flag``: whether some ``lookup`` row equals the row on every pair.
 
     ``pairs`` are (expression over ``df``, column of ``lookup``). ``lookup`` is
@@ -29,6 +29,9 @@ def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column,
     nulls count as equal. For a lookup that grows with the data (a master
     table), pass the rows' ``identity`` columns: hot values of the first pair
     are then spread over several tasks (:mod:`ledgerwatch.operators.skew`).
+    ``hot`` gives those values, found on the base table so that a chain of
+    lookups does not recount its own earlier joins; by default they are
+    counted on ``df``.
     """
     null_safe = list(null_safe or [False] * len(pairs))
     names = [f"{flag}__k{i}" for i in range(len(pairs))]
@@ -49,7 +52,8 @@ def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column,
         for term in terms[1:]:
             rest = term if rest is None else rest & term
         first_expr = pairs[0][0]
-        out = salted_join(df, right, first_expr, names[0], "left", hot_keys(df, first_expr), identity,
+        hot = hot if hot is not None else hot_keys(df, first_expr)
+        out = salted_join(df, right, first_expr, names[0], "left", hot, identity,
                           null_safe=null_safe[0], extra=rest)
     out = out.drop(*names)
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
@@ -61,9 +65,11 @@ def not_exempt(df: DataFrame, key: Column, exempt_keys: DataFrame) -> DataFrame:
     return df.join(right, key == F.col("__exempt_key"), "left_anti")
 
 
-def exemption_flag(df: DataFrame, key: Column, exempt_keys: DataFrame, flag: str) -> DataFrame:
-    """Adds ``flag``: whether the key is an exemption key."""
-    return flag_matches(df, exempt_keys, [(key, "value")], flag)
+def exemption_flag(df: DataFrame, key: Column, exempt_keys: DataFrame, flag: str,
+                   identity: Sequence[str] | None = ("source", "row_id"),
+                   hot: DataFrame | None = None) -> DataFrame:
+    """Adds ``flag``: whether the key is an exemption key (exemption lists grow with the data)."""
+    return flag_matches(df, exempt_keys, [(key, "value")], flag, identity=identity, hot=hot)
 
 
 def apply_exemptions(findings: DataFrame, exemptions: DataFrame, keys: Sequence[Column],

@@ -62,11 +62,12 @@ def reconcile_amounts(rows: DataFrame, report: DataFrame, key: Column, report_ke
 
 def count_in_history(rows: DataFrame, history: DataFrame, value: Column, history_value: Column,
                      id_year: Column, run_year: int, name: str,
-                     identity: Sequence[str] = ("source", "row_id")) -> DataFrame:
+                     identity: Sequence[str] = ("source", "row_id"), base: DataFrame | None = None) -> DataFrame:
     """Adds ``name``: history rows from the id's year to ``run_year`` with the same value.
 
     0 for ids of the run year, null where the id year is unknown. History is
-    grouped to one count per value and year before the join.
+    grouped to one count per value and year before the join. Hot values are
+    counted on ``base`` (the rows before earlier joins) when given.
     """
     hist = history.groupBy(history_value.alias("__h_value"), F.col("year").alias("__h_year")).agg(
         F.count(F.lit(1)).alias("__h_count"))
@@ -78,7 +79,7 @@ def count_in_history(rows: DataFrame, history: DataFrame, value: Column, history
         .groupBy("__value", "__year").agg(F.sum("__h_count").alias("__sum"))
     )
     keyed = rows.withColumns({"__value_r": value, "__year_r": id_year})
-    hot = hot_keys(keyed, F.col("__value_r"))
+    hot = hot_keys(base if base is not None else rows, value)
     out = salted_join(keyed, sums, F.col("__value_r"), "__value", "left", hot, identity,
                       extra=F.col("__year_r") == F.col("__year"))
     result = (

@@ -23,7 +23,7 @@ from ledgerwatch.functions import parsing as P
 from ledgerwatch.operators import lookups as L
 from ledgerwatch.operators import rules as R
 from ledgerwatch.operators.engine import failing_rows
-from ledgerwatch.operators.skew import hot_keys, salted_join
+from ledgerwatch.operators.skew import salted_join
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
 from ledgerwatch.sources.audit_report import load_audit_report
 from ledgerwatch.sources.tables import Tables
@@ -55,7 +55,8 @@ def _simple(make: Callable[[], R.Rule]) -> Builder:
 
 
 def _trimmed_exempt(t: Tables, df: DataFrame, rule_name: str, key: str, flag: str) -> DataFrame:
-    return L.exemption_flag(df, F.trim(F.col(key)), t.exemption_keys(rule_name), flag)
+    k = F.trim(F.col(key))
+    return L.exemption_flag(df, k, t.exemption_keys(rule_name), flag, hot=t.hot_ledger_keys(k))
 
 
 # --- one-cell shape checks -------------------------------------------------
@@ -177,6 +178,7 @@ def _against_master(t, p, df):
         [(F.trim(F.col("policy_no")), "policy_no"), (F.trim(F.col("holder")), "holder"),
          (F.trim(F.col("holder_doc")), "holder_doc"), (F.trim(F.col("issuance_type")), "issuance_type")],
         "_master_agrees", null_safe=[False, True, True, True], identity=["source", "row_id"],
+        hot=t.hot_ledger_keys(F.trim(F.col("policy_no"))),
     )
     return df, R.Rule("policy_master_agrees", F.col("_master_agrees"),
                       ("policy_no", "holder", "holder_doc", "issuance_type"))
@@ -186,7 +188,8 @@ def _lead_share_master(t, p, df):
     m = t.policy_master.select(F.trim("policy_no").alias("policy_no"),
                                P.parse_share("lead_share").alias("share")).where(F.col("share").isNotNull())
     df = L.flag_matches(df, m, [(F.trim(F.col("policy_no")), "policy_no"), (P.parse_share("lead_share"), "share")],
-                        "_share_agrees", identity=["source", "row_id"])
+                        "_share_agrees", identity=["source", "row_id"],
+                        hot=t.hot_ledger_keys(F.trim(F.col("policy_no"))))
     valid = ~F.coalesce(_co_insured(), F.lit(False)) | F.col("_share_agrees")
     return df, R.Rule("lead_share_master", valid, ("policy_no", "lead_share"))
 
@@ -194,7 +197,7 @@ def _lead_share_master(t, p, df):
 def _positive_product(t, p, df):
     m = L.master_by_key(t.policy_master, "policy_no", "lead_share")
     key = F.trim(F.col("policy_no"))
-    df = salted_join(df, m, key, "__master_key", "left", hot_keys(df, key), ["source", "row_id"])
+    df = salted_join(df, m, key, "__master_key", "left", t.hot_ledger_keys(key), ["source", "row_id"])
     amount = P.parse_amount("amount")
     n = F.col("__master_rows")
     valid = (n >= 1) & (((amount > 0) & (F.col("__master_pos") == n)) | ((amount < 0) & (F.col("__master_neg") == n)))
@@ -216,9 +219,13 @@ def _composed_lookup(t, p, df):
         F.concat(F.coalesce("invoice_prefix", F.lit("")), F.coalesce("invoice_no", F.lit(""))).alias("expected"),
     )
     key = F.trim(F.col("filing_id"))
-    df = L.flag_matches(df, report, [(key, "filing_id"), (F.col("remarks"), "expected")], "_remarks_match")
-    df = L.flag_matches(df, report, [(key, "filing_id")], "_report_has_id")
-    df = L.flag_matches(df, t.exemption_keys_exact("remarks"), [(F.col("filing_id"), "value")], "_remarks_exempt")
+    ident = ["source", "row_id"]
+    hot = t.hot_ledger_keys(key)
+    df = L.flag_matches(df, report, [(key, "filing_id"), (F.col("remarks"), "expected")], "_remarks_match",
+                        identity=ident, hot=hot)
+    df = L.flag_matches(df, report, [(key, "filing_id")], "_report_has_id", identity=ident, hot=hot)
+    df = L.exemption_flag(df, F.col("filing_id"), t.exemption_keys_exact("remarks"), "_remarks_exempt",
+                          hot=t.hot_ledger_keys(F.col("filing_id")))
     empty = F.coalesce(F.col("remarks"), F.lit("")) == ""
     valid = F.col("_remarks_match") | (~F.col("_report_has_id") & empty)
     return df, R.Rule("remarks_from_report", valid, ("filing_id", "remarks"), exempt=F.col("_remarks_exempt"))

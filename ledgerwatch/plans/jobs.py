@@ -77,9 +77,9 @@ def _proposal_keys(t: Tables) -> DataFrame:
 
 def occurrence_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the proposal batch sharing each row's filing id, and its id-plus-amount key."""
-    rows = _proposal_keys(Tables(spark, data_dir))
-    rows = D.occurrence_count(rows, F.col("filing_id"), "id_count")
-    rows = D.occurrence_count(rows, F.col("key"), "key_count")
+    base = _proposal_keys(Tables(spark, data_dir))
+    rows = D.occurrence_count(base, F.col("filing_id"), "id_count")
+    rows = D.occurrence_count(rows, F.col("key"), "key_count", base=base)
     return rows.select("source", "row_id", "filing_id", "id_count", "key_count")
 
 
@@ -100,9 +100,11 @@ def count_in_history(spark: SparkSession, data_dir: str, period: AuditPeriod = J
     hist = t.filing_history
     year = F.when(F.substring("filing_id", 1, 4).rlike(r"^[0-9]{4}\z"),
                   F.substring("filing_id", 1, 4).cast("int"))
+    base = rows
     rows = C.count_in_history(rows, hist, F.col("filing_id"), _without_dash_marks("filing_id"), year, period.run_year,
-                              "id_history")
-    rows = C.count_in_history(rows, hist, F.col("key"), _without_dash_marks("key"), year, period.run_year, "key_history")
+                              "id_history", base=base)
+    rows = C.count_in_history(rows, hist, F.col("key"), _without_dash_marks("key"), year, period.run_year,
+                              "key_history", base=base)
     return rows.select("source", "row_id", "filing_id", "id_history", "key_history")
 
 

@@ -123,6 +123,16 @@ class Tables:
             .distinct()
         )
 
+    def hot_ledger_keys(self, key: Column) -> DataFrame:
+        """Values of a ledger key expression that hold a large share of all ledger rows.
+
+        Counted on the base table, so lookups chained on a ledger frame never
+        recount their own earlier joins.
+        """
+        from ledgerwatch.operators.skew import hot_keys
+
+        return hot_keys(self.ledger_rows, key)
+
     def exemption_keys_exact(self, rule: str, key: str = "key_1") -> DataFrame:
         """Exemption keys of one rule as stored, distinct and non-null."""
         return (
