@@ -35,5 +35,9 @@ def test_rule_suite_scans_its_ledger_once(spark, data_root, ledger):
     t = Tables(spark, f"{data_root}/sf0.001")
     df, rules = audits.suite(t, ledger, JUNE_2025)
     plan = plan_text(failure_counts(df, rules))
-    assert plan.count("ledger_rows.parquet") == 1
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "ledger_rows.parquet" in line]
+    row_scans = [line for line in scans if "[ledger#" in line or ",ledger#" in line]
+    # one scan reads the ledger's rows; any other reads only a key column to find hot keys
+    assert len(row_scans) == 1
+    assert all(line.count("#") <= 2 for line in scans if line not in row_scans)
     assert len(rules) >= 5
