@@ -55,10 +55,11 @@ def filter_month(d: Column, cutoff: dt.date) -> Column:
 
 
 def filter_closed_period(d: Column, start: dt.date, cutoff: dt.date) -> Column:
-    """The period already reported: after ``start`` and before the cutoff moved back one month."""
-    from ledgerwatch.plans.period import shift_months
+    """The period already reported: after ``start`` and before the cutoff moved back one month.
 
-    return (d > F.lit(start)) & (d < F.lit(shift_months(cutoff, -1)))
+    The bound folds to a constant, so the comparison still pushes down to a typed date column.
+    """
+    return (d > F.lit(start)) & (d < F.add_months(F.lit(cutoff), -1))
 
 
 def split_by_status(df: DataFrame, col: str, token: str = "procesado") -> DataFrame:

@@ -18,10 +18,16 @@ from ledgerwatch.operators import reconcile as C
 from ledgerwatch.operators import reports as A
 from ledgerwatch.operators import sequences as S
 from ledgerwatch.operators.lookups import apply_exemptions
+from ledgerwatch.operators.staging import drop_blank_keys, filter_closed_period, filter_period
+from ledgerwatch.operators.staging import fill_down as fill
+from ledgerwatch.operators.staging import split_by_status as flag_processed
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
 from ledgerwatch.sources import audit_report as AR
 from ledgerwatch.sources import sinks
-from ledgerwatch.sources.tables import Tables
+from ledgerwatch.sources.export import delimited_fields, number_text, write_delimited
+from ledgerwatch.sources.findings import append_findings
+from ledgerwatch.sources.findings import append_history as append
+from ledgerwatch.sources.tables import LEDGER_SCHEMA, Tables, table_path
 
 # Column position of each ledger cell that findings point at (zero-based).
 CELL_POSITIONS = {
@@ -37,8 +43,6 @@ CELL_POSITIONS = {
 
 
 def _in_closed_period(date_col: str, period: AuditPeriod):
-    from ledgerwatch.operators.staging import filter_closed_period
-
     return filter_closed_period(P.parse_date(date_col), period.closing, period.cutoff)
 
 
@@ -325,7 +329,6 @@ def typed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's first non-empty coverage copied over the file's later rows."""
     rows = Tables(spark, data_dir).ledger_rows.select("source", "row_id", "coverage")
-    from ledgerwatch.operators.staging import fill_down as fill
     return fill(rows, "coverage", "source", "row_id").select("source", "row_id", "coverage")
 
 
@@ -343,8 +346,6 @@ def digits_only_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposal rows split into processed and remaining by their typed status; both sides written."""
-    from ledgerwatch.operators.staging import split_by_status as flag_processed
-
     flagged = flag_processed(Tables(spark, data_dir).ledger("proposals"), "status")
     out_dir = f"{sinks.run_folder(spark, data_dir)}/proposals_by_status"
     sinks.publish_table(flagged.where(F.col("processed")), f"{out_dir}/processed")
@@ -358,8 +359,6 @@ def record_findings(spark: SparkSession, data_dir: str, period: AuditPeriod = JU
     The findings log is partitioned by run and rule; a rerun replaces its own
     partition and a run without findings writes nothing.
     """
-    from ledgerwatch.sources.findings import append_findings
-
     rows = Tables(spark, data_dir).ledger("assignments", period.cutoff)
     bad = ~F.coalesce(F.translate(F.col("reserve"), ",.", "").rlike(r"^[0-9]+\z"), F.lit(False))
     findings = rows.where(bad).select(
@@ -412,8 +411,6 @@ def _write_state(spark: SparkSession, data_dir: str, t: Tables, state: DataFrame
 
 def append_history(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """The filing history after adding the current proposal batch for the run year."""
-    from ledgerwatch.sources.findings import append_history as append
-
     t = Tables(spark, data_dir)
     batch = _proposal_keys(t).select("filing_id", "amount", "key", F.col("source").alias("batch"))
     path = f"{sinks.run_folder(spark, data_dir)}/filing_history"
@@ -426,9 +423,6 @@ def stage_ledger(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_
     Rows need a claim number and a movement date inside the period (both ends
     included); repeated business rows from different files are all kept.
     """
-    from ledgerwatch.sources.tables import LEDGER_SCHEMA, table_path
-    from ledgerwatch.operators.staging import drop_blank_keys, filter_period
-
     raw = spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "ledger_rows"))
     rows = drop_blank_keys(raw.where(F.col("ledger") == "payments"), "claim_no")
     day = P.parse_date("movement_date")
@@ -439,8 +433,6 @@ def stage_ledger(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_
 
 def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments as pipe-delimited text with day-first dates and comma-decimal amounts; files written."""
-    from ledgerwatch.sources.export import delimited_fields, number_text, write_delimited
-
     rows = Tables(spark, data_dir).ledger("payments")
     fields = delimited_fields(rows, {
         "claim_no": F.col("claim_no"),
