@@ -18,28 +18,40 @@ from ledgerwatch.functions.text import SPANISH_MONTHS
 MONTH_COLUMNS = tuple(m.lower() for m in SPANISH_MONTHS)
 
 
-def monthly_matrix(df: DataFrame, row: Column, month: Column, cell: Column,
-                   total_label: str = "TOTAL", cell_type: str = "long") -> DataFrame:
-    """Line x month matrix with a total row.
+def monthly_long(df: DataFrame, row: Column, month: Column, cells: dict[str, Column]) -> DataFrame:
+    """One row per line and calendar month (years pooled) with each named aggregate.
 
-    ``cell`` is an aggregate over the rows of one line and calendar month
-    (years pooled). Missing cells are 0. The total row, labelled
-    ``total_label`` with ``is_total`` true, sums the cells above it, so cells
-    that were truncated or rounded add up as shown.
+    Rows with a null line or month are dropped. Several reports over the same
+    rows share this one aggregate, so the ledger is read once for all of them.
     """
-    long = (
+    return (
         df.withColumns({"__line": row, "__month": month})
         .where(F.col("__line").isNotNull() & F.col("__month").isNotNull())
-        .groupBy(F.col("__line").alias("line"), "__month")
-        .agg(cell.alias("__cell"))
+        .groupBy(F.col("__line").alias("line"), F.col("__month").alias("month"))
+        .agg(*[agg.alias(name) for name, agg in cells.items()])
     )
+
+
+def widen(long: DataFrame, cell: str, total_label: str = "TOTAL", cell_type: str = "long") -> DataFrame:
+    """Line x month matrix of one cell of a :func:`monthly_long` table, with a total row.
+
+    Missing cells are 0. The total row, labelled ``total_label`` with
+    ``is_total`` true, sums the cells above it, so cells that were truncated
+    or rounded add up as shown.
+    """
     wide = long.groupBy("line").agg(*[
-        F.coalesce(F.sum(F.when(F.col("__month") == i, F.col("__cell"))), F.lit(0)).cast(cell_type).alias(name)
+        F.coalesce(F.sum(F.when(F.col("month") == i, F.col(cell))), F.lit(0)).cast(cell_type).alias(name)
         for i, name in enumerate(MONTH_COLUMNS, start=1)
     ])
     return with_total_row(wide, "line", MONTH_COLUMNS, total_label)
 
 
+def monthly_matrix(df: DataFrame, row: Column, month: Column, cell: Column,
+                   total_label: str = "TOTAL", cell_type: str = "long") -> DataFrame:
+    """Line x month matrix of one aggregate ``cell``, with a total row (see :func:`widen`)."""
+    return widen(monthly_long(df, row, month, {"__cell": cell}), "__cell", total_label, cell_type)
+
+
 def with_total_row(report: DataFrame, row: str, cells: Sequence[str], label: str | None) -> DataFrame:
     """Adds ``is_total`` and one row of column sums labelled ``label``."""
     body = report.select(F.col(row), F.lit(False).alias("is_total"), *[F.col(c) for c in cells])

@@ -81,10 +81,7 @@ def audit_payments(spark: SparkSession, data_dir: str, period: AuditPeriod = JUN
     t = Tables(spark, data_dir)
     findings, names = _row_findings(t, "payments", period)
     jobs.voucher_gap_run(spark, data_dir, period)
-    jobs.payments_monthly_report(spark, data_dir)
-    jobs.payments_lead_monthly(spark, data_dir)
-    jobs.payments_partner_monthly(spark, data_dir)
-    jobs.payments_monthly_count(spark, data_dir)
+    jobs.publish_payment_reports(spark, data_dir)
     out_dir = sinks.run_folder(spark, data_dir)
     sinks.publish_table(jobs.sum_measures(spark, data_dir), f"{out_dir}/reports/payments_measures")
     sinks.publish_table(jobs.check_control_totals(spark, data_dir), f"{out_dir}/reports/payments_control_totals")

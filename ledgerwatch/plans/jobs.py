@@ -156,6 +156,36 @@ def _payments_matrix(spark: SparkSession, data_dir: str, cell, cell_type: str, n
     return A.order_report(published)
 
 
+PAYMENT_REPORTS = {
+    # report name: (cell column of the shared monthly table, cell type)
+    "payments_monthly": ("amount", "long"),
+    "payments_lead_monthly": ("lead", "decimal(18,2)"),
+    "payments_partner_monthly": ("partner", "decimal(18,2)"),
+    "payments_monthly_count": ("rows_with_amount", "long"),
+}
+
+
+def publish_payment_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All monthly payment reports from one pass over the payments ledger.
+
+    The line-by-month aggregate is computed and written once; each report is
+    widened from that small written table and published.
+    """
+    rows = Tables(spark, data_dir).ledger("payments")
+    long = A.monthly_long(rows, F.trim("line"), F.month(P.parse_date("sent_date")), {
+        "amount": F.sum(P.amount_or_zero("amount")).cast("long"),
+        "lead": P.round_cents(F.sum(P.amount_or_zero("lead_amount"))),
+        "partner": P.round_cents(F.sum(P.amount_or_zero("partner_amount"))),
+        "rows_with_amount": F.count(F.col("amount")),
+    })
+    folder = f"{sinks.run_folder(spark, data_dir)}/reports"
+    written = sinks.publish_table(long, f"{folder}/payments_by_line_month")
+    return {
+        name: A.order_report(sinks.publish_table(A.widen(written, cell, cell_type=kind), f"{folder}/{name}"))
+        for name, (cell, kind) in PAYMENT_REPORTS.items()
+    }
+
+
 def payments_lead_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead insurer amounts by line and month sent, each cell rounded to cents, with a total row; published."""
     cell = P.round_cents(F.sum(P.amount_or_zero("lead_amount")))

@@ -47,3 +47,13 @@ def test_duplicates_survive_repartitioning(spark, data_root):
     a = rows_of(jobs.multi_key_duplicates(spark, folder))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == rows_of(jobs.multi_key_duplicates(spark, folder))
+
+
+def test_shared_payment_reports_match_single_reports(spark, data_root):
+    folder = f"{data_root}/odd"
+    reports = jobs.publish_payment_reports(spark, folder)
+    single = {"payments_monthly": jobs.payments_monthly_report, "payments_lead_monthly": jobs.payments_lead_monthly,
+              "payments_partner_monthly": jobs.payments_partner_monthly,
+              "payments_monthly_count": jobs.payments_monthly_count}
+    for name, job in single.items():
+        assert [tuple(r) for r in reports[name].collect()] == [tuple(r) for r in job(spark, folder).collect()], name
