@@ -18,6 +18,7 @@ from ledgerwatch.functions.text import (
     WHITESPACE,
     as_text,
     cell_address,
+    cell_addresses,
     collapse_spaces,
     column_letters,
     composite_key,
@@ -29,7 +30,7 @@ from ledgerwatch.functions.text import (
 
 __all__ = [
     "MONEY", "SHARE", "SPANISH_MONTHS", "WHITESPACE",
-    "amount_keep_null", "amount_or_zero", "as_text", "cell_address", "collapse_spaces",
+    "amount_keep_null", "amount_or_zero", "as_text", "cell_address", "cell_addresses", "collapse_spaces",
     "column_letters", "composite_key", "digits_only", "month_label", "parse_amount",
     "parse_date", "parse_long", "parse_partner_share", "parse_share", "remove_whitespace",
     "round_cents", "strip_tabs", "whole_days",

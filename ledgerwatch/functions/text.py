@@ -67,6 +67,17 @@ def cell_address(position: int, row_id: str | Column = "row_id") -> Column:
     return F.concat(F.lit(column_letters(position)), (_col(row_id) + 2).cast("string"))
 
 
+def cell_addresses(columns: str | Column, positions: dict[str, int], row_id: str | Column = "row_id") -> Column:
+    """A1-style addresses of the named cells of a row, in the order of ``columns`` (an array of names).
+
+    ``positions`` maps a column name to its zero-based sheet position; names
+    without a position give null.
+    """
+    letters = F.create_map(*[x for name, pos in positions.items() for x in (F.lit(name), F.lit(column_letters(pos)))])
+    row_no = (_col(row_id) + 2).cast("string")
+    return F.transform(_col(columns), lambda c: F.concat(F.try_element_at(letters, c), row_no))
+
+
 def composite_key(cols: list[str | Column], sep: str = "-", fill: dict | None = None) -> Column:
     """Joins cells with ``sep``; nulls become ``fill[name]`` or the empty text."""
     fill = fill or {}

@@ -5,7 +5,8 @@ joined once, then one projection computes every verdict), adds the findings of
 its set-based checks (duplicates, dependencies, reconciliations), logs them
 partitioned by run and rule, and runs the ledger's period work: sequence state,
 gates and reports. It returns the findings as one long table
-``(rule, source, row_id, columns, cells)``.
+``(rule, source, row_id, columns, cells, addresses)``, where ``addresses`` are
+the spreadsheet cells (``AI12``) of the blamed columns.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.text import cell_addresses
 from ledgerwatch.operators.engine import failure_counts, run_rules
 from ledgerwatch.operators.rules import Rule
 from ledgerwatch.plans import jobs
@@ -64,11 +66,14 @@ def _log(spark: SparkSession, data_dir: str, findings: DataFrame, rules: list[st
     The read-back names the run and rule partitions, so it lists only those.
     """
     path = f"{sinks.run_folder(spark, data_dir)}/findings"
-    logged = findings.withColumn("run_id", F.lit(period.tag))
+    logged = findings.withColumns({
+        "addresses": cell_addresses("columns", jobs.CELL_POSITIONS),
+        "run_id": F.lit(period.tag),
+    })
     sinks.overwrite_partitions(logged, path, ["run_id", "rule"])
     return (spark.read.schema(logged.schema).parquet(path)
             .where((F.col("run_id") == period.tag) & F.col("rule").isin(rules))
-            .select(*findings.columns))
+            .select(*findings.columns, "addresses"))
 
 
 def _row_findings(t: Tables, ledger: str, period: AuditPeriod) -> tuple[DataFrame, list[str]]:

@@ -68,3 +68,11 @@ def test_text_helpers(spark):
 def test_month_label(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 31),), (dt.date(2024, 9, 1),), (None,)], "d date")
     assert [r[0] for r in df.select(month_label("d")).collect()] == ["ENERO", "SEPTIEMBRE", None]
+
+
+def test_cell_addresses(spark):
+    from ledgerwatch.functions import cell_addresses
+
+    df = spark.createDataFrame([(0, ["reserve", "claim_no", "nope"])], "row_id long, columns array<string>")
+    got = df.select(cell_addresses("columns", {"claim_no": 0, "reserve": 34})).first()[0]
+    assert got == ["AI2", "A2", None]
