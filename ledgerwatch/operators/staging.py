@@ -54,12 +54,14 @@ def filter_month(d: Column, cutoff: dt.date) -> Column:
     return (d >= F.lit(start)) & (d < F.lit(nxt))
 
 
-def filter_closed_period(d: Column, start: dt.date, cutoff: dt.date) -> Column:
-    """The period already reported: after ``start`` and before the cutoff moved back one month.
+def filter_closed_period(d: Column, start: dt.date, cutoff: dt.date, months_back: int = 1) -> Column:
+    """The period already reported: after ``start`` and before the cutoff moved back ``months_back`` months.
 
-    The bound folds to a constant, so the comparison still pushes down to a typed date column.
+    ``months_back=0`` gives the draft comparison that keeps the cutoff. The
+    bound folds to a constant, so the comparison still pushes down to a typed
+    date column.
     """
-    return (d > F.lit(start)) & (d < F.add_months(F.lit(cutoff), -1))
+    return (d > F.lit(start)) & (d < F.add_months(F.lit(cutoff), -months_back))
 
 
 def split_by_status(df: DataFrame, col: str, token: str = "procesado") -> DataFrame:
@@ -72,6 +74,22 @@ def filter_id_year(id_col: str, year: int) -> Column:
     return F.col(id_col).startswith(str(year))
 
 
+def stage(frames: Sequence[DataFrame], names: Sequence[str], key: str, date_col: str,
+          start: dt.date, end: dt.date, by_name: bool = False, day_name: str = "movement_day") -> DataFrame:
+    """Stacks extract files into one ledger period.
+
+    Frames are conformed by position to ``names`` (or stacked by header when
+    ``by_name``), repeated rows are all kept, rows with a null ``key`` are
+    dropped, and rows whose ``date_col`` parses inside ``start`` to ``end``
+    (both included) are kept with the parsed date as ``day_name``.
+    """
+    from ledgerwatch.functions.parsing import parse_date
+
+    stacked = union_by_name(*frames) if by_name else union_by_position(*frames, names=names)
+    day = parse_date(date_col)
+    return drop_blank_keys(stacked, key).where(filter_period(day, start, end)).withColumn(day_name, day)
+
+
 def fill_down(df: DataFrame, col: str, by: str, order: str) -> DataFrame:
     """Copies each group's seed value over the group's later rows.
 

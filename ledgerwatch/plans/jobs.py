@@ -18,7 +18,7 @@ from ledgerwatch.operators import reconcile as C
 from ledgerwatch.operators import reports as A
 from ledgerwatch.operators import sequences as S
 from ledgerwatch.operators.lookups import apply_exemptions
-from ledgerwatch.operators.staging import drop_blank_keys, filter_closed_period, filter_period
+from ledgerwatch.operators.staging import filter_closed_period, stage
 from ledgerwatch.operators.staging import fill_down as fill
 from ledgerwatch.operators.staging import split_by_status as flag_processed
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
@@ -454,10 +454,9 @@ def stage_ledger(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_
     included); repeated business rows from different files are all kept.
     """
     raw = spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "ledger_rows"))
-    rows = drop_blank_keys(raw.where(F.col("ledger") == "payments"), "claim_no")
-    day = P.parse_date("movement_date")
-    staged = rows.where(filter_period(day, period.year_start, period.cutoff)).select(
-        "source", "row_id", "claim_no", "filing_id", "policy_no", "line", "amount", day.alias("movement_day"))
+    payments = raw.where(F.col("ledger") == "payments")
+    staged = stage([payments], payments.columns, "claim_no", "movement_date", period.year_start, period.cutoff).select(
+        "source", "row_id", "claim_no", "filing_id", "policy_no", "line", "amount", "movement_day")
     return sinks.publish_table(staged, f"{sinks.run_folder(spark, data_dir)}/staged/payments")
 
 

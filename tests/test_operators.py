@@ -111,3 +111,17 @@ def test_group_assertions(spark):
     out = {r.c: (r.has_principal, r.repeated_tax_id, r.own_id_present)
            for r in A.group_assertions(df, "c", F.col("role") == "9", F.col("tax"), F.col("own")).collect()}
     assert out == {1: (True, True, True), 2: (False, False, False)}
+
+
+def test_stage_stacks_conforms_and_filters(spark):
+    from ledgerwatch.operators.staging import stage
+
+    a = spark.createDataFrame([("1", "2025-01-05 00:00:00"), (None, "2025-01-06"), ("2", "bad")], "c0 string, c1 string")
+    b = spark.createDataFrame([("3", "31/01/2025", "x"), ("1", "5/1/2025", "y"), ("4", "2024-12-31", "z")],
+                              "k string, d string, extra string")
+    out = stage([a, b], ["claim", "when"], "claim", "when", dt.date(2025, 1, 1), dt.date(2025, 1, 31))
+    got = sorted((r.claim, r.movement_day) for r in out.collect())
+    assert got == [("1", dt.date(2025, 1, 5)), ("1", dt.date(2025, 1, 5)), ("3", dt.date(2025, 1, 31))]
+    by_name = stage([a.toDF("claim", "when"), b.toDF("claim", "when", "extra")], [], "claim", "when",
+                    dt.date(2025, 1, 1), dt.date(2025, 1, 31), by_name=True)
+    assert by_name.count() == 3 and "extra" in by_name.columns
