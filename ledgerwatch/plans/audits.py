@@ -145,8 +145,11 @@ def audit_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod = JU
         "key", F.concat(F.col("filing_id"), F.lit(" "), F.col("amount")))
     mismatch = exempt("amount_mismatch", "key", recon.where(~F.col("amount_ok")).join(
         rows.select("source", "row_id", "key"), ["source", "row_id"]))
-    repeated = counts.join(hist, ["source", "row_id", "filing_id"]).join(
-        rows.select("source", "row_id", "key", "amount"), ["source", "row_id"])
+    # Both repeat rules read the per-row counts; they are written once and read back.
+    repeated = sinks.publish_table(
+        counts.join(hist, ["source", "row_id", "filing_id"]).join(
+            rows.select("source", "row_id", "key", "amount"), ["source", "row_id"]),
+        f"{sinks.run_folder(spark, data_dir)}/work/{period.tag}/proposal_repeats")
     rep_id = exempt("repeated_id", "filing_id", repeated.where(
         (F.col("id_count") > 1) | (F.coalesce(F.col("id_history"), F.lit(0)) > 0)))
     rep_key = exempt("repeated_key", "key", repeated.where(
