@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import parsing as P
-from ledgerwatch.operators.skew import hot_keys, salted_join
+from ledgerwatch.operators.skew import hot_keys, lookup_join
 
 
 def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column, str]],
@@ -27,8 +27,9 @@ def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column,
     ``pairs`` are (expression over ``df``, column of ``lookup``). ``lookup`` is
     made distinct on those columns first. ``null_safe`` marks pairs where two
     nulls count as equal. For a lookup that grows with the data (a master
-    table), pass the rows' ``identity`` columns: hot values of the first pair
-    are then spread over several tasks (:mod:`ledgerwatch.operators.skew`).
+    table), pass the rows' ``identity`` columns: the lookup is broadcast when
+    its checked size is small, and otherwise hot values of the first pair are
+    spread over several tasks (:mod:`ledgerwatch.operators.skew`).
     ``hot`` gives those values, found on the base table so that a chain of
     lookups does not recount its own earlier joins; by default they are
     counted on ``df``.
@@ -52,8 +53,8 @@ def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column,
         for term in terms[1:]:
             rest = term if rest is None else rest & term
         first_expr = pairs[0][0]
-        hot = hot if hot is not None else hot_keys(df, first_expr)
-        out = salted_join(df, right, first_expr, names[0], "left", hot, identity,
+        hot_of = hot if hot is not None else (lambda: hot_keys(df, first_expr))
+        out = lookup_join(df, right, first_expr, names[0], "left", hot_of, identity,
                           null_safe=null_safe[0], extra=rest)
     out = out.drop(*names)
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
 BUCKETS = 64
+# A lookup table with at most this many rows is broadcast instead of salted.
+BROADCAST_ROWS = 250_000
 
 
 def hot_keys_from_counts(counts: DataFrame, key: str, count: str, share: float = HOT_SHARE) -> DataFrame:
@@ -41,6 +43,24 @@ def hot_keys(rows: DataFrame, key: Column, share: float = HOT_SHARE) -> DataFram
     return hot_keys_from_counts(counts, "__k", "__n", share)
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, row_key: Column, table_key: str, how: str,
+                hot, row_identity: Sequence[str], null_safe: bool = False,
+                extra: Column | None = None, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Joins rows to a lookup table built from another input (a master or a report).
+
+    The table's size is checked first: up to ``max_broadcast_rows`` rows it is
+    broadcast, so the rows are not shuffled at all; beyond that the join is
+    salted (:func:`salted_join`). ``hot`` is a DataFrame of hot keys, or a
+    function returning one, called only when the salted path is taken.
+    """
+    key_match = row_key.eqNullSafe(F.col(table_key)) if null_safe else row_key == F.col(table_key)
+    cond = key_match if extra is None else key_match & extra
+    if table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(table), cond, how)
+    hot_df = hot() if callable(hot) else hot
+    return salted_join(rows, table, row_key, table_key, how, hot_df, row_identity, null_safe=null_safe, extra=extra)
+
+
 def _flag_hot(df: DataFrame, key: Column, hot: DataFrame, null_safe: bool) -> DataFrame:
     marks = F.broadcast(hot.select("__hot_key", F.lit(True).alias("__hot")))
     cond = key.eqNullSafe(F.col("__hot_key")) if null_safe else key == F.col("__hot_key")

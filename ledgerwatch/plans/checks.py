@@ -23,7 +23,7 @@ from ledgerwatch.functions import parsing as P
 from ledgerwatch.operators import lookups as L
 from ledgerwatch.operators import rules as R
 from ledgerwatch.operators.engine import failing_rows
-from ledgerwatch.operators.skew import salted_join
+from ledgerwatch.operators.skew import lookup_join
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
 from ledgerwatch.sources.audit_report import load_audit_report
 from ledgerwatch.sources.tables import Tables
@@ -197,7 +197,7 @@ def _lead_share_master(t, p, df):
 def _positive_product(t, p, df):
     m = L.master_by_key(t.policy_master, "policy_no", "lead_share")
     key = F.trim(F.col("policy_no"))
-    df = salted_join(df, m, key, "__master_key", "left", t.hot_ledger_keys(key), ["source", "row_id"])
+    df = lookup_join(df, m, key, "__master_key", "left", lambda: t.hot_ledger_keys(key), ["source", "row_id"])
     amount = P.parse_amount("amount")
     n = F.col("__master_rows")
     valid = (n >= 1) & (((amount > 0) & (F.col("__master_pos") == n)) | ((amount < 0) & (F.col("__master_neg") == n)))

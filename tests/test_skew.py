@@ -88,3 +88,15 @@ def test_salted_join_matches_plain_join(spark, skewed):
     assert rows(salted.select("row_id", "n")) == plain
     hot_rows = salted.where(F.col("claim") == "HOT")
     assert hot_rows.count() == 1000
+
+
+def test_lookup_join_paths_agree(spark, skewed):
+    from ledgerwatch.operators.skew import hot_keys, lookup_join
+
+    table = skewed.select(F.col("claim").alias("k")).distinct().withColumn("seen", F.lit(True))
+    small = lookup_join(skewed, table, F.col("claim"), "k", "left", lambda: hot_keys(skewed, F.col("claim"), 0.01),
+                        ["source", "row_id"])
+    large = lookup_join(skewed, table, F.col("claim"), "k", "left", lambda: hot_keys(skewed, F.col("claim"), 0.01),
+                        ["source", "row_id"], max_broadcast_rows=0)
+    assert rows(small.select("row_id", "seen")) == rows(large.select("row_id", "seen"))
+    assert "__salt" not in small.columns and "__salt" not in large.columns
