@@ -21,7 +21,8 @@ from ledgerwatch.operators.skew import hot_keys, lookup_join
 
 def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column, str]],
                  flag: str, null_safe: Sequence[bool] | None = None,
-                 identity: Sequence[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
+                 identity: Sequence[str] | None = None, hot: DataFrame | None = None,
+                 size_bound: int | None = None) -> DataFrame:
     """Adds ``flag``: whether some ``lookup`` row equals the row on every pair.
 
     ``pairs`` are (expression over ``df``, column of ``lookup``). ``lookup`` is
@@ -55,7 +56,7 @@ def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column,
         first_expr = pairs[0][0]
         hot_of = hot if hot is not None else (lambda: hot_keys(df, first_expr))
         out = lookup_join(df, right, first_expr, names[0], "left", hot_of, identity,
-                          null_safe=null_safe[0], extra=rest)
+                          null_safe=null_safe[0], extra=rest, size_bound=size_bound)
     out = out.drop(*names)
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -68,9 +69,9 @@ def not_exempt(df: DataFrame, key: Column, exempt_keys: DataFrame) -> DataFrame:
 
 def exemption_flag(df: DataFrame, key: Column, exempt_keys: DataFrame, flag: str,
                    identity: Sequence[str] | None = ("source", "row_id"),
-                   hot: DataFrame | None = None) -> DataFrame:
+                   hot: DataFrame | None = None, size_bound: int | None = None) -> DataFrame:
     """Adds ``flag``: whether the key is an exemption key (exemption lists grow with the data)."""
-    return flag_matches(df, exempt_keys, [(key, "value")], flag, identity=identity, hot=hot)
+    return flag_matches(df, exempt_keys, [(key, "value")], flag, identity=identity, hot=hot, size_bound=size_bound)
 
 
 def apply_exemptions(findings: DataFrame, exemptions: DataFrame, keys: Sequence[Column],

@@ -45,17 +45,22 @@ def hot_keys(rows: DataFrame, key: Column, share: float = HOT_SHARE) -> DataFram
 
 def lookup_join(rows: DataFrame, table: DataFrame, row_key: Column, table_key: str, how: str,
                 hot, row_identity: Sequence[str], null_safe: bool = False,
-                extra: Column | None = None, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                extra: Column | None = None, max_broadcast_rows: int = BROADCAST_ROWS,
+                size_bound: int | None = None) -> DataFrame:
     """Joins rows to a lookup table built from another input (a master or a report).
 
     The table's size is checked first: up to ``max_broadcast_rows`` rows it is
     broadcast, so the rows are not shuffled at all; beyond that the join is
     salted (:func:`salted_join`). ``hot`` is a DataFrame of hot keys, or a
     function returning one, called only when the salted path is taken.
+    ``size_bound`` is a known upper bound of the table's rows (such as the row
+    count of the input it is derived from); when given, the table is not counted.
     """
     key_match = row_key.eqNullSafe(F.col(table_key)) if null_safe else row_key == F.col(table_key)
     cond = key_match if extra is None else key_match & extra
-    if table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if size_bound is None:
+        size_bound = table.limit(max_broadcast_rows + 1).count()
+    if size_bound <= max_broadcast_rows:
         return rows.join(F.broadcast(table), cond, how)
     hot_df = hot() if callable(hot) else hot
     return salted_join(rows, table, row_key, table_key, how, hot_df, row_identity, null_safe=null_safe, extra=extra)

@@ -56,7 +56,8 @@ def _simple(make: Callable[[], R.Rule]) -> Builder:
 
 def _trimmed_exempt(t: Tables, df: DataFrame, rule_name: str, key: str, flag: str) -> DataFrame:
     k = F.trim(F.col(key))
-    return L.exemption_flag(df, k, t.exemption_keys(rule_name), flag, hot=t.hot_ledger_keys(k))
+    return L.exemption_flag(df, k, t.exemption_keys(rule_name), flag, hot=t.hot_ledger_keys(k),
+                            size_bound=t.row_count("exemptions"))
 
 
 # --- one-cell shape checks -------------------------------------------------
@@ -178,7 +179,7 @@ def _against_master(t, p, df):
         [(F.trim(F.col("policy_no")), "policy_no"), (F.trim(F.col("holder")), "holder"),
          (F.trim(F.col("holder_doc")), "holder_doc"), (F.trim(F.col("issuance_type")), "issuance_type")],
         "_master_agrees", null_safe=[False, True, True, True], identity=["source", "row_id"],
-        hot=t.hot_ledger_keys(F.trim(F.col("policy_no"))),
+        hot=t.hot_ledger_keys(F.trim(F.col("policy_no"))), size_bound=t.row_count("policy_master"),
     )
     return df, R.Rule("policy_master_agrees", F.col("_master_agrees"),
                       ("policy_no", "holder", "holder_doc", "issuance_type"))
@@ -189,7 +190,7 @@ def _lead_share_master(t, p, df):
                                P.parse_share("lead_share").alias("share")).where(F.col("share").isNotNull())
     df = L.flag_matches(df, m, [(F.trim(F.col("policy_no")), "policy_no"), (P.parse_share("lead_share"), "share")],
                         "_share_agrees", identity=["source", "row_id"],
-                        hot=t.hot_ledger_keys(F.trim(F.col("policy_no"))))
+                        hot=t.hot_ledger_keys(F.trim(F.col("policy_no"))), size_bound=t.row_count("policy_master"))
     valid = ~F.coalesce(_co_insured(), F.lit(False)) | F.col("_share_agrees")
     return df, R.Rule("lead_share_master", valid, ("policy_no", "lead_share"))
 
@@ -197,7 +198,8 @@ def _lead_share_master(t, p, df):
 def _positive_product(t, p, df):
     m = L.master_by_key(t.policy_master, "policy_no", "lead_share")
     key = F.trim(F.col("policy_no"))
-    df = lookup_join(df, m, key, "__master_key", "left", lambda: t.hot_ledger_keys(key), ["source", "row_id"])
+    df = lookup_join(df, m, key, "__master_key", "left", lambda: t.hot_ledger_keys(key), ["source", "row_id"],
+                     size_bound=t.row_count("policy_master"))
     amount = P.parse_amount("amount")
     n = F.col("__master_rows")
     valid = (n >= 1) & (((amount > 0) & (F.col("__master_pos") == n)) | ((amount < 0) & (F.col("__master_neg") == n)))
@@ -221,11 +223,13 @@ def _composed_lookup(t, p, df):
     key = F.trim(F.col("filing_id"))
     ident = ["source", "row_id"]
     hot = t.hot_ledger_keys(key)
+    report_rows = t.row_count("audit_report_raw")
     df = L.flag_matches(df, report, [(key, "filing_id"), (F.col("remarks"), "expected")], "_remarks_match",
-                        identity=ident, hot=hot)
-    df = L.flag_matches(df, report, [(key, "filing_id")], "_report_has_id", identity=ident, hot=hot)
+                        identity=ident, hot=hot, size_bound=report_rows)
+    df = L.flag_matches(df, report, [(key, "filing_id")], "_report_has_id", identity=ident, hot=hot,
+                        size_bound=report_rows)
     df = L.exemption_flag(df, F.col("filing_id"), t.exemption_keys_exact("remarks"), "_remarks_exempt",
-                          hot=t.hot_ledger_keys(F.col("filing_id")))
+                          hot=t.hot_ledger_keys(F.col("filing_id")), size_bound=t.row_count("exemptions"))
     empty = F.coalesce(F.col("remarks"), F.lit("")) == ""
     valid = F.col("_remarks_match") | (~F.col("_report_has_id") & empty)
     return df, R.Rule("remarks_from_report", valid, ("filing_id", "remarks"), exempt=F.col("_remarks_exempt"))

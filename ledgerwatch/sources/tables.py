@@ -123,6 +123,13 @@ class Tables:
             .distinct()
         )
 
+    def row_count(self, name: str) -> int:
+        """Rows of an input table, counted once per ``Tables``; an upper bound for any lookup built from it."""
+        counts = self.__dict__.setdefault("_row_counts", {})
+        if name not in counts:
+            counts[name] = self.read(name).count()
+        return counts[name]
+
     def hot_ledger_keys(self, key: Column) -> DataFrame:
         """Values of a ledger key expression that hold a large share of all ledger rows.
 
