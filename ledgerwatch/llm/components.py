@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.scratch import Scratch
 
 
-def with_least(links: DataFrame, scratch: Scratch) -> DataFrame:
+TASK_LINKS = 200_000
+
+
+def with_least(links: DataFrame, scratch: Scratch, tasks: int) -> DataFrame:
     """``links`` (node, other) with the least of each node's neighbours and itself."""
-    least = scratch.store(links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")))
+    least = scratch.store(links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")).coalesce(tasks))
     return links.join(least, "node")
 
 
@@ -28,10 +31,10 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == state or not found[0]:
             return edges.select(a.alias("node"), b.alias("component")).union(edges.select(b, b).distinct())
-        state = found
+        state, tasks = found, 1 + found[0] // TASK_LINKS
         both = edges.select(a.alias("node"), b.alias("other")).union(edges.select(b, a))
-        large = with_least(both, scratch).where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
-        down = scratch.store(large.distinct()).select(a.alias("node"), b.alias("other"))
-        small = with_least(down, scratch).select(
+        large = with_least(both, scratch, tasks).where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+        down = scratch.store(large.distinct().coalesce(tasks)).select(a.alias("node"), b.alias("other"))
+        small = with_least(down, scratch, tasks).select(
             F.explode(F.array("node", "other")).alias("a"), F.col("least").alias("b"))
-        edges = scratch.store(small.where(a != b).distinct())
+        edges = scratch.store(small.where(a != b).distinct().coalesce(tasks))

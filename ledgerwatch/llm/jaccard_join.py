@@ -140,18 +140,12 @@ class SetJoin:
             F.min("doc_id").alias("rep"), F.first("least").alias("least"), F.first("sketch").alias("sketch")))
 
     def shared_leading(self) -> DataFrame:
-        """(token, rep, n) for the leading shingles that several documents have."""
+        """(token, rep, n, least) for the leading shingles that several documents have."""
         tokens = self.sets.select("doc_id", F.explode("leading").alias("token"))
         several = tokens.groupBy("token").count().where("count > 1").select("token")
-        reps = self.classes.select(F.col("rep").alias("doc_id"), "n")
+        reps = self.classes.select(F.col("rep").alias("doc_id"), "n", "least")
         return self.scratch.store(tokens.join(self.scratch.store(several), "token").join(reps, "doc_id")
-                                  .select("token", F.col("doc_id").alias("rep"), "n"))
-
-    def load_sets(self, reps: DataFrame) -> None:
-        """Store the whole shingle sets of the documents that may have a partner."""
-        ids = reps.mapInArrow(mixed_ids, "key long")
-        self.whole = self.scratch.store(self.docs.mapInArrow(
-            whole_sets(self.length, key_bitmap(ids, "key")), "rep long, shingles binary").join(reps, "rep", "left_semi"))
+                                  .select("token", F.col("doc_id").alias("rep"), "n", "least"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the distinct pairs (a, b) whose sets are similar enough."""
@@ -160,52 +154,50 @@ class SetJoin:
                                        F.col("sketch").alias(f"sketch_{name}"))
         sized = pairs.join(side("a"), "a").join(side("b"), "b")
         close = self.scratch.store(sized.mapInArrow(sketches_allow(self.percent), "a long, b long"))
-        whole = close.join(self.whole.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a").join(
-            self.whole.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
-        return self.scratch.store(whole.mapInArrow(similar_sets(self.percent), "a long, b long"))
-
-    def grouped(self, leading: DataFrame, links: DataFrame) -> DataFrame:
-        """``leading`` with the group of each document: its component under the links so far."""
-        self.members = self.scratch.store(components(links, self.scratch))
-        return self.scratch.store(leading.join(self.members.withColumnRenamed("node", "rep"), "rep", "left").select(
-            "token", "rep", "n", F.coalesce("component", "rep").alias("grp")))
-
-    def similar_size(self, x: str, y: str) -> Column:
-        return (100 * F.col(x) >= self.percent * F.col(y)) & (100 * F.col(y) >= self.percent * F.col(x))
+        # only documents of the remaining pairs give their whole sets
+        wanted = key_bitmap(close.select(F.explode(F.array("a", "b"))).mapInArrow(mixed_ids, "key long"), "key")
+        whole = self.scratch.store(self.docs.mapInArrow(whole_sets(self.length, wanted), "rep long, shingles binary"))
+        both = close.join(whole.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a").join(
+            whole.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
+        links = self.scratch.store(both.mapInArrow(similar_sets(self.percent), "a long, b long"))
+        self.scratch.drop(whole)
+        return links
 
     def links(self) -> DataFrame:
         """Links (a, b) that connect the same documents as all links do."""
         leading = self.shared_leading()
-        may = self.scratch.store(leading.groupBy("rep").agg(F.count("*").alias("tokens")).where(
-            F.col("tokens") >= self.shared).select("rep"))
-        self.load_sets(may)
-        # groups, first: documents with the same least shingle join the first of them if similar
-        least = self.scratch.store(self.classes.join(may, "rep", "left_semi").select("rep", "least"))
+        # groups: documents with the same least shingle join the first of them, the group's head, if similar
+        least = self.scratch.store(leading.groupBy("rep", "least").agg(F.count("*").alias("k")).where(
+            F.col("k") >= self.shared).select("rep", "least"))
         first = self.scratch.store(least.groupBy("least").agg(F.min("rep").alias("b"), F.count("*").alias("k")).where("k > 1"))
-        links = self.verified(least.join(first, "least").where("rep != b").select(F.col("rep").alias("a"), "b"))
-        leading = self.grouped(leading, links)
-        # then the groups whose first documents are similar become one
-        heads = leading.where("rep = grp").select("token", "rep")
-        first = self.scratch.store(heads.groupBy("token").agg(F.min("rep").alias("b"), F.count("*").alias("k")).where("k > 1"))
-        pairs = heads.join(first, "token").where("rep != b").groupBy(F.col("rep").alias("a"), "b").count()
-        links = links.union(self.verified(pairs.where(F.col("count") >= self.shared).select("a", "b")))
-        leading = self.grouped(leading, links)
-        return links.union(self.verified(self.open_groups(leading)))
-
-    def open_groups(self, leading: DataFrame) -> DataFrame:
-        """Pairs of documents in different groups that share enough leading shingles."""
-        matrix = leading.groupBy("token", "grp").agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
-        several = matrix.groupBy("token").count().where("count > 1").select("token")
-        leading = self.scratch.store(leading.join(self.scratch.store(several), "token"))
-        matrix = self.scratch.store(leading.groupBy("token", F.col("grp").alias("other")).agg(
-            F.min("n").alias("n_min"), F.max("n").alias("n_max")))
+        joined = self.verified(least.join(first, "least").where("rep != b").select(F.col("rep").alias("a"), "b"))
+        members = joined.select(F.col("a").alias("rep"), F.col("b").alias("head"))
+        leading = self.scratch.store(leading.join(members, "rep", "left").select(
+            "token", "rep", "n", F.coalesce("head", "rep").alias("head")))
+        queries = self.qualifying(leading)
+        # a document similar to a group's head is linked with the whole group
+        heads = self.verified(queries.select(F.greatest("rep", "other").alias("a"), F.least("rep", "other").alias("b")).distinct())
+        links = joined.union(heads)
+        return links.union(self.verified(self.open_groups(leading, queries, components(links, self.scratch))))
+
+    def qualifying(self, leading: DataFrame) -> DataFrame:
+        """(rep, other): groups in whose union a document has enough of its leading shingles to match a member."""
+        matrix = leading.groupBy("token", F.col("head").alias("other")).agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
         fits = (100 * F.col("n_max") >= self.percent * F.col("n")) & (100 * F.col("n") >= self.percent * F.col("n_min"))
-        bound = leading.join(matrix, "token").where((F.col("grp") < F.col("other")) & fits)
-        queries = self.scratch.store(bound.groupBy("rep", "other").count().where(F.col("count") >= self.shared)
-                                     .select("rep", "other"))
-        asked = self.scratch.store(leading.join(queries, "rep").select("token", F.col("rep").alias("a"), F.col("n").alias("n_a"), "other"))
-        inside = leading.select("token", F.col("grp").alias("other"), F.col("rep").alias("b"), F.col("n").alias("n_b"))
-        pairs = asked.join(inside, ["token", "other"]).where(self.similar_size("n_a", "n_b"))
+        bound = leading.join(self.scratch.store(matrix), "token").where((F.col("head") != F.col("other")) & fits)
+        return self.scratch.store(bound.groupBy("rep", "head", "other").count().where(F.col("count") >= self.shared).drop("count"))
+
+    def open_groups(self, leading: DataFrame, queries: DataFrame, groups: DataFrame) -> DataFrame:
+        """Pairs of a document and the members of a qualifying group that no link connects with it yet."""
+        def grouped(name: str) -> DataFrame:
+            return groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+        apart = F.coalesce("head_group", "head") != F.coalesce("other_group", "other")
+        queries = queries.where("head < other").join(grouped("head"), "head", "left").join(grouped("other"), "other", "left")
+        asked = self.scratch.store(leading.join(queries.where(apart).select("rep", "other"), "rep").select(
+            "token", F.col("rep").alias("a"), F.col("n").alias("n_a"), "other"))
+        inside = leading.where("rep != head").select("token", F.col("head").alias("other"), F.col("rep").alias("b"), F.col("n").alias("n_b"))
+        similar_size = (100 * F.col("n_a") >= self.percent * F.col("n_b")) & (100 * F.col("n_b") >= self.percent * F.col("n_a"))
+        pairs = asked.join(inside, ["token", "other"]).where(similar_size)
         return pairs.groupBy("a", "b").count().where(F.col("count") >= self.shared).select("a", "b")
 
 
