@@ -76,15 +76,18 @@ def symbols(words: np.ndarray) -> str:
 
 
 class PhraseAutomaton:
-    """The passages of some documents, cut into runs of ``RUN`` words, as one automaton."""
+    """The passages of some documents (sorted by id), cut into runs of ``RUN`` words, as one automaton."""
 
     def __init__(self, sources: list[tuple[int, np.ndarray]]):
         self.sources = sources
         phrases: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        known = set()  # of places with equal surroundings, which hold the same windows, the first is enough
         for i, (_, words) in enumerate(sources):
             text, filled = symbols(words), words != 0
             for at in range(0, len(words) - RUN + 1, RUN):
-                if filled[at : at + RUN].all():
+                around = min(at, RUN), words[max(0, at - RUN) : at + WINDOW].tobytes()
+                if filled[at : at + RUN].all() and around not in known:
+                    known.add(around)
                     phrases[text[at : at + RUN]].append((i, at))
         self.automaton = ahocorasick.Automaton()
         for phrase, places in phrases.items():
