@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
-SHARE = DecimalType(9, 6)
+SHARE = DecimalType(19, 12)  # times MONEY this still fits a decimal without rounding
 
 # An ISO date, optionally followed by a time of day.
 ISO_DATE = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?\z"

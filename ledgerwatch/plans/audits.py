@@ -21,6 +21,7 @@ from ledgerwatch.plans import jobs
 from ledgerwatch.plans.checks import CHECKS
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
 from ledgerwatch.sources import sinks
+from ledgerwatch.sources.findings import replace_findings
 from ledgerwatch.sources.tables import Tables
 
 LEDGERS = ("assignments", "payments", "objections", "proposals")
@@ -61,19 +62,13 @@ def _as_findings(df: DataFrame, rule: str, cells: list[str]) -> DataFrame:
 
 def _log(spark: SparkSession, data_dir: str, findings: DataFrame, rules: list[str],
          period: AuditPeriod) -> DataFrame:
-    """Writes the run's findings partitioned by run and rule and returns them as logged.
-
-    The read-back names the run and rule partitions, so it lists only those.
-    """
-    path = f"{sinks.run_folder(spark, data_dir)}/findings"
+    """Replaces the run's findings of these rules in the audit log and returns them as logged."""
     logged = findings.withColumns({
         "addresses": cell_addresses("columns", jobs.CELL_POSITIONS),
         "run_id": F.lit(period.tag),
     })
-    sinks.overwrite_partitions(logged, path, ["run_id", "rule"])
-    return (spark.read.schema(logged.schema).parquet(path)
-            .where((F.col("run_id") == period.tag) & F.col("rule").isin(rules))
-            .select(*findings.columns, "addresses"))
+    log = f"{sinks.run_folder(spark, data_dir)}/audit_findings"
+    return replace_findings(logged, log, period.tag, rules).select(*findings.columns, "addresses")
 
 
 def _row_findings(t: Tables, ledger: str, period: AuditPeriod) -> tuple[DataFrame, list[str]]:
@@ -143,7 +138,7 @@ def audit_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod = JU
 
     rows = t.ledger("proposals").where(F.col("filing_id").isNotNull()).withColumn(
         "key", F.concat(F.col("filing_id"), F.lit(" "), F.col("amount")))
-    mismatch = exempt("amount_mismatch", "key", recon.where(~F.col("amount_ok")).join(
+    mismatch = exempt("amounts", "filing_id", recon.where(~F.col("amount_ok")).join(
         rows.select("source", "row_id", "key"), ["source", "row_id"]))
     # Both repeat rules read the per-row counts; they are written once and read back.
     repeated = sinks.publish_table(

@@ -42,6 +42,10 @@ CELL_POSITIONS = {
 }
 
 
+# Type of the share columns in the typed ledger; checks compute with the longer ``parsing.SHARE``.
+SHARE_COLUMN = "decimal(9,6)"
+
+
 def _in_closed_period(date_col: str, period: AuditPeriod):
     return filter_closed_period(P.parse_date(date_col), period.closing, period.cutoff)
 
@@ -281,7 +285,10 @@ def objections_count_gate(spark: SparkSession, data_dir: str, period: AuditPerio
     cmp = _period_comparison(t, "objections", period, with_totals=False)
     cmp = cmp.withColumn("matches", F.coalesce(F.col("current_rows") == F.col("previous_rows"), F.lit(False)))
     out_dir = sinks.run_folder(spark, data_dir)
-    sinks.overwrite_partitions(cmp.where(~F.col("matches")).withColumn("run_id", F.lit(period.tag)),
+    # the row without a month replaces what an earlier run logged if no month differs any more
+    mismatches = cmp.where(~F.col("matches")).unionByName(
+        spark.range(1).select(F.lit(False).alias("matches")), allowMissingColumns=True)
+    sinks.overwrite_partitions(mismatches.withColumn("run_id", F.lit(period.tag)),
                                f"{out_dir}/logs/objections_count_mismatches", ["run_id"])
     return cmp
 
@@ -346,12 +353,14 @@ def reconcile_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed date, money, share and voucher columns derived from the raw ledger cells."""
     rows = Tables(spark, data_dir).ledger_rows
+    partner = P.parse_partner_share("partner_share")
     return rows.select(
         "source", "row_id",
         P.parse_date("movement_date").alias("movement_day"),
         P.amount_keep_null("amount").alias("amount_value"),
-        P.parse_share("lead_share").alias("lead_share_value"),
-        P.parse_partner_share("partner_share").alias("partner_share_value"),
+        P.try_cast(P.parse_share("lead_share"), SHARE_COLUMN).alias("lead_share_value"),
+        F.when(partner.isNotNull(), F.coalesce(P.try_cast(partner, SHARE_COLUMN), F.lit(0).cast(SHARE_COLUMN)))
+        .alias("partner_share_value"),
         P.parse_long("voucher_no").alias("voucher"),
     )
 
@@ -471,5 +480,4 @@ def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
         "amount": number_text(P.parse_amount("amount"), 2, ",", ""),
     })
     write_delimited(fields.drop("source", "row_id"), f"{sinks.run_folder(spark, data_dir)}/exports/payments", "|")
-    names = ["claim_no", "filing_id", "policy_no", "movement_date", "amount"]
-    return fields.select("source", "row_id", F.concat_ws("|", *[F.col(n) for n in names]).alias("text"))
+    return fields.select("source", "row_id", F.concat_ws("|", *fields.columns[2:]).alias("text"))

@@ -27,12 +27,15 @@ def drop_trailing(df: DataFrame, keep: int) -> DataFrame:
 def write_delimited(df: DataFrame, path: str, sep: str) -> None:
     """Writes ``df`` as ``sep``-delimited text with a header line, replacing earlier output.
 
-    Fields are never quoted, so a field holding the separator is written as is.
+    Fields are written as they are: never quoted, trimmed or escaped, null as the empty text.
     """
-    (df.write.mode("overwrite")
-       .option("sep", sep)
+    # one column per line, named after the whole header, with a separator that no field holds
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    (df.select(line.alias(sep.join(df.columns))).write.mode("overwrite")
+       .option("sep", "\u0001")
        .option("header", True)
        .option("quote", "\u0000")
        .option("emptyValue", "")
-       .option("nullValue", "")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
