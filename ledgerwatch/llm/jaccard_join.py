@@ -181,24 +181,24 @@ class SetJoin:
         return links.union(self.verified(self.open_groups(leading, queries, components(links, self.scratch))))
 
     def qualifying(self, leading: DataFrame) -> DataFrame:
-        """(rep, other): groups in whose union a document has enough of its leading shingles to match a member."""
+        """(rep, n, head, other): groups in whose union a document has enough leading shingles to match a member."""
         matrix = leading.groupBy("token", F.col("head").alias("other")).agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
         fits = (100 * F.col("n_max") >= self.percent * F.col("n")) & (100 * F.col("n") >= self.percent * F.col("n_min"))
         bound = leading.join(self.scratch.store(matrix), "token").where((F.col("head") != F.col("other")) & fits)
-        return self.scratch.store(bound.groupBy("rep", "head", "other").count().where(F.col("count") >= self.shared).drop("count"))
+        return self.scratch.store(bound.groupBy("rep", "n", "head", "other").count().where(F.col("count") >= self.shared).drop("count"))
 
     def open_groups(self, leading: DataFrame, queries: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs of a document and the members of a qualifying group that no link connects with it yet."""
         def grouped(name: str) -> DataFrame:
             return groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
         apart = F.coalesce("head_group", "head") != F.coalesce("other_group", "other")
-        queries = queries.where("head < other").join(grouped("head"), "head", "left").join(grouped("other"), "other", "left")
-        asked = self.scratch.store(leading.join(queries.where(apart).select("rep", "other"), "rep").select(
-            "token", F.col("rep").alias("a"), F.col("n").alias("n_a"), "other"))
-        inside = leading.where("rep != head").select("token", F.col("head").alias("other"), F.col("rep").alias("b"), F.col("n").alias("n_b"))
-        similar_size = (100 * F.col("n_a") >= self.percent * F.col("n_b")) & (100 * F.col("n_b") >= self.percent * F.col("n_a"))
-        pairs = asked.join(inside, ["token", "other"]).where(similar_size)
-        return pairs.groupBy("a", "b").count().where(F.col("count") >= self.shared).select("a", "b")
+        inside = self.scratch.store(leading.where("rep != head").select(
+            F.col("head").alias("other"), F.col("rep").alias("b"), F.col("n").alias("n_b")).distinct())
+        queries = queries.where("head < other").join(inside.select("other").distinct(), "other", "left_semi").join(
+            grouped("head"), "head", "left").join(grouped("other"), "other", "left").where(apart)
+        similar_size = (100 * F.col("n") >= self.percent * F.col("n_b")) & (100 * F.col("n_b") >= self.percent * F.col("n"))
+        return self.scratch.store(queries.select(F.col("rep").alias("a"), "n", "other")).join(inside, "other").where(
+            similar_size).select("a", "b")
 
 
 def mixed_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -191,7 +191,7 @@ def sampled(rows: DataFrame, id_col: str, n: int) -> DataFrame:
 
 
 def train_quality(docs: DataFrame, flags: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
-                  labelled_rows: int = 12_000, training_rows: int = 6000) -> QualityModel:
+                  labelled_rows: int = 12_000, training_rows: int = 4000) -> QualityModel:
     """Learn the rules' accuracies from all of ``docs`` and the scorer from about ``training_rows`` of them.
 
     ``flags`` (id, flagged) marks texts known to be abusive or not; about ``labelled_rows`` of them
