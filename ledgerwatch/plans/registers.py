@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import parsing as P
+from ledgerwatch.operators.engine import failing_rows
+from ledgerwatch.operators.rules import check_range
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
 from ledgerwatch.sources.tables import LEDGER_CELLS, Tables
 
@@ -28,13 +30,24 @@ def audit_findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*RULE_KEY, findings.alias("findings"), "rows_checked", share.alias("failed_share"))
 
 
+def with_further_cells(t: Tables, period: AuditPeriod, *cells: str) -> DataFrame:
+    """Current payment and objection rows with their holder and some of the further cells; null where there are none."""
+    rows = t.ledger_rows.where(F.col("ledger").isin("payments", "objections") & (F.col("extract_date") == F.lit(period.cutoff)))
+    return rows.select("source", "row_id", "holder").join(
+        t.read("ledger_cells").select("source", "row_id", *cells), ["source", "row_id"], "left")
+
+
+def check_agreement_range(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
+    """Payment and objection rows whose agreement number is missing or not from 1 to 30."""
+    rows = with_further_cells(Tables(spark, data_dir), period, "agreement_no")
+    return failing_rows(rows, check_range("agreement_no", 1, 30))
+
+
 def check_holder_flag(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Payment and objection rows whose listed holder has no SI or NO flag, or whose other holder has a flag."""
     t = Tables(spark, data_dir)
-    rows = t.ledger_rows.where(F.col("ledger").isin("payments", "objections") & (F.col("extract_date") == F.lit(period.cutoff)))
-    flags = t.read("ledger_cells").select("source", "row_id", "holder_flag")
     listed = t.reference_list("mandatory_holders").select(F.col("value").alias("holder"), F.lit(True).alias("listed"))
-    flagged = rows.select("source", "row_id", "holder").join(flags, ["source", "row_id"], "left").join(
+    flagged = with_further_cells(t, period, "holder_flag").join(
         F.broadcast(listed), "holder", "left")  # the reference lists have a fixed size
     valid = F.when(F.col("listed"), F.coalesce(F.col("holder_flag").isin("SI", "NO"), F.lit(False))).otherwise(
         F.col("holder_flag").isNull())

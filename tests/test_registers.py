@@ -44,6 +44,14 @@ def test_holder_flag(spark, tmp_path):
     assert {r.row_id for r in registers.check_holder_flag(spark, str(tmp_path)).collect()} == {1, 2, 4, 6}
 
 
+def test_agreement_range(spark, tmp_path):
+    numbers = ["1", "30", "0", "31", None, "x"]
+    write_rows(spark, tmp_path, [{"source": "f", "row_id": i, "ledger": "objections", "extract_date": JUNE} for i in range(7)])
+    spark.createDataFrame([("f", i, n) for i, n in enumerate(numbers)], "source string, row_id long, agreement_no string").write.parquet(
+        f"{tmp_path}/ledger_cells.parquet")
+    assert {r.row_id for r in registers.check_agreement_range(spark, str(tmp_path)).collect()} == {2, 3, 4, 5, 6}
+
+
 def test_claim_balance(spark, tmp_path):
     a, p = {"ledger": "assignments"}, {"ledger": "payments", "extract_date": JUNE}
     write_rows(spark, tmp_path, [
