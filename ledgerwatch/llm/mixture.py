@@ -85,6 +85,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     ``quotas`` has source_no and blocks, one row per source. All blocks are placed, shards get equal
     numbers of blocks up to rounding, and the split of each half depends only on the half above it.
     """
+    scratch = Scratch(quotas.sparkSession)
     ordered = F.sort_array(F.collect_list(F.struct("source_no", "blocks")))
     tree = quotas.agg(ordered.alias("q")).select(
         F.lit(0).alias("low"), F.lit(shards).alias("high"), F.col("q.source_no").alias("numbers"),
@@ -108,8 +109,9 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         whole = F.array(F.struct("low", "high", "blocks"))
         parts = F.array(F.struct("low", F.col("middle").alias("high"), F.col("left").alias("blocks")),
                         F.struct(F.col("middle").alias("low"), "high", rest.alias("blocks")))
-        tree = halves.select("numbers", F.explode(F.when(F.col("left").isNull(), whole).otherwise(parts)).alias("part")).select(
-            "numbers", "part.*")
+        # stored at each level, so that no plan holds the draws of several levels
+        tree = scratch.store(scratch.store(halves).select(
+            "numbers", F.explode(F.when(F.col("left").isNull(), whole).otherwise(parts)).alias("part")).select("numbers", "part.*"))
         width = (width + 1) // 2
     rows = tree.select(F.col("low").alias("shard"), F.explode(F.arrays_zip("numbers", "blocks")).alias("part"))
     before = Window.partitionBy("source_no").orderBy("shard")
