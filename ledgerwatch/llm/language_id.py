@@ -112,7 +112,8 @@ def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, rows_p
     rows = labelled.select(F.xxhash64(id_col).alias("pick"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
     share = rows.groupBy("lang").agg((F.lit(rows_per_language) / F.count("*")).alias("share"))
-    chosen = rows.join(share, "lang").where(F.pmod("pick", F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = rows.join(F.broadcast(share), "lang").where(  # one row per language
+        F.pmod("pick", F.lit(1_000_000)) < F.col("share") * 1_000_000)
     counts = chosen.select("lang", "text").mapInArrow(count_contexts, "lang string, code long, n long")
     found = counts.groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas().sort_values(["lang", "code"])
     languages = sorted(found["lang"].unique())
