@@ -173,10 +173,11 @@ def check_options(col: str, options: list[str], name: str = "options") -> Rule:
     return Rule(name, F.col(col).isNull() | F.col(col).isin(options), (col,))
 
 
-def check_share_format(col: str, name: str = "share_format") -> Rule:
-    """With spaces removed: null, ``0.5``-style decimals or ``30%;20%``."""
+def check_share_format(col: str, name: str = "share_format", required: bool = False) -> Rule:
+    """With spaces removed: null, ``0.5``-style decimals or ``30%;20%``. A ``required`` share may be ``1`` but not null."""
     s = F.regexp_replace(F.col(col), " ", "")
-    return Rule(name, s.isNull() | s.rlike(SHARE_DECIMAL) | s.rlike(SHARE_PAIRED), (col,))
+    other = s == "1" if required else s.isNull()
+    return Rule(name, other | s.rlike(SHARE_DECIMAL) | s.rlike(SHARE_PAIRED), (col,))
 
 
 def check_prefix(col: str, prefixes: DataFrame, name: str = "prefix") -> Rule:

@@ -20,6 +20,14 @@ from ledgerwatch.operators.rules import Rule
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.checks import CHECKS
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
+from ledgerwatch.plans.rule_sets import (
+    RULE_SETS,
+    RuleSet,
+    assignment_rules,
+    objection_coinsurance_rules,
+    objection_date_rules,
+    objection_row_rules,
+)
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.findings import replace_findings
 from ledgerwatch.sources.tables import Tables
@@ -38,6 +46,9 @@ def suite(t: Tables, ledger: str, period: AuditPeriod) -> tuple[DataFrame, list[
             continue
         df, rule = check.build(t, period, df)
         rules.append(rule)
+    for build in RULE_SETS.get(ledger, ()):
+        df, more = build(t, period, df)
+        rules += more
     return df, rules
 
 
@@ -60,14 +71,14 @@ def _as_findings(df: DataFrame, rule: str, cells: list[str]) -> DataFrame:
     )
 
 
-def _log(spark: SparkSession, data_dir: str, findings: DataFrame, rules: list[str],
+def _log(spark: SparkSession, data_dir: str, ledger: str, findings: DataFrame, rules: list[str],
          period: AuditPeriod) -> DataFrame:
-    """Replaces the run's findings of these rules in the audit log and returns them as logged."""
+    """Replaces the run's findings of these rules in the ledger's audit log and returns them as logged."""
     logged = findings.withColumns({
         "addresses": cell_addresses("columns", jobs.CELL_POSITIONS),
         "run_id": F.lit(period.tag),
     })
-    log = f"{sinks.run_folder(spark, data_dir)}/audit_findings"
+    log = f"{sinks.run_folder(spark, data_dir)}/audit_findings/{ledger}"
     return replace_findings(logged, log, period.tag, rules).select(*findings.columns, "addresses")
 
 
@@ -85,7 +96,7 @@ def audit_payments(spark: SparkSession, data_dir: str, period: AuditPeriod = JUN
     out_dir = sinks.run_folder(spark, data_dir)
     sinks.publish_table(jobs.sum_measures(spark, data_dir), f"{out_dir}/reports/payments_measures")
     sinks.publish_table(jobs.check_control_totals(spark, data_dir), f"{out_dir}/reports/payments_control_totals")
-    return _log(spark, data_dir, findings, names, period)
+    return _log(spark, data_dir, "payments", findings, names, period)
 
 
 def audit_objections(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
@@ -97,7 +108,7 @@ def audit_objections(spark: SparkSession, data_dir: str, period: AuditPeriod = J
     if gate.where(~F.col("matches")).isEmpty():
         sinks.publish_table(jobs.objections_monthly_count(spark, data_dir, period),
                             f"{sinks.run_folder(spark, data_dir)}/reports/objections_monthly_count")
-    return _log(spark, data_dir, findings, names, period)
+    return _log(spark, data_dir, "objections", findings, names, period)
 
 
 def audit_assignments(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
@@ -118,8 +129,8 @@ def audit_assignments(spark: SparkSession, data_dir: str, period: AuditPeriod =
                         f"{out_dir}/reconcile/{period.tag}/snapshot_diff")
     jobs.month_end_gate(spark, data_dir, period)
     extra = ["duplicate_keys", "carried_over_duplicate", "coverage_dependency"]
-    return _log(spark, data_dir, findings.unionByName(dup).unionByName(carried).unionByName(dep), names + extra,
-                period)
+    return _log(spark, data_dir, "assignments", findings.unionByName(dup).unionByName(carried).unionByName(dep),
+                names + extra, period)
 
 
 def audit_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
@@ -163,5 +174,31 @@ def audit_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod = JU
     all_findings = findings
     for e in extra:
         all_findings = all_findings.unionByName(e)
-    return _log(spark, data_dir, all_findings, names + ["amount_mismatch", "repeated_id", "repeated_key", "id_format",
-                                                       "amount_format"], period)
+    return _log(spark, data_dir, "proposals", all_findings,
+                names + ["amount_mismatch", "repeated_id", "repeated_key", "id_format", "amount_format"], period)
+
+
+def _run_rule_set(spark: SparkSession, data_dir: str, ledger: str, build: RuleSet, period: AuditPeriod) -> DataFrame:
+    t = Tables(spark, data_dir)
+    df, rules = build(t, period, t.ledger(ledger, period.cutoff))
+    return _log(spark, data_dir, ledger, run_rules(df, rules), [r.name for r in rules], period).select("source", "row_id", "rule")
+
+
+def objections_row_audit(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
+    """Objection rows that break an identity, bank, list or expiry rule; logged by rule."""
+    return _run_rule_set(spark, data_dir, "objections", objection_row_rules, period)
+
+
+def objections_date_audit(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
+    """Objection rows whose dates are unreadable, out of order or late; logged by rule."""
+    return _run_rule_set(spark, data_dir, "objections", objection_date_rules, period)
+
+
+def objections_coinsurance_audit(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
+    """Objection rows whose split between lead insurer and co-insurers does not add up; logged by rule."""
+    return _run_rule_set(spark, data_dir, "objections", objection_coinsurance_rules, period)
+
+
+def assignments_row_audit(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
+    """Assignment rows that break a number, date, code, concept or holder name rule; logged by rule."""
+    return _run_rule_set(spark, data_dir, "assignments", assignment_rules, period)

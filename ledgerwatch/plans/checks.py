@@ -54,7 +54,10 @@ def _simple(make: Callable[[], R.Rule]) -> Builder:
     return lambda t, p, df: (df, make())
 
 
-def _trimmed_exempt(t: Tables, df: DataFrame, rule_name: str, key: str, flag: str) -> DataFrame:
+def with_exemption(t: Tables, df: DataFrame, rule_name: str, key: str, flag: str) -> DataFrame:
+    """Adds ``flag``: whether the trimmed key is exempt from a rule; rule sets that share a flag add it once."""
+    if flag in df.columns:
+        return df
     k = F.trim(F.col(key))
     return L.exemption_flag(df, k, t.exemption_keys(rule_name), flag, hot=t.hot_ledger_keys(k),
                             size_bound=t.row_count("exemptions"))
@@ -75,7 +78,7 @@ def _clean_holder(t, p, df):
 
 
 def _payment_ref(t, p, df):
-    df = _trimmed_exempt(t, df, "payment_ref", "filing_id", "_payment_ref_exempt")
+    df = with_exemption(t, df, "payment_ref", "filing_id", "_payment_ref_exempt")
     return df, R.check_trimmed_id("payment_ref", F.col("_payment_ref_exempt"), name="payment_ref_trimmed")
 
 
@@ -92,7 +95,7 @@ def _coinsurer_listed(t, p, df):
 # --- multi-cell checks -----------------------------------------------------
 
 def _date_order(t, p, df):
-    df = _trimmed_exempt(t, df, "dates", "filing_id", "_dates_exempt")
+    df = with_exemption(t, df, "dates", "filing_id", "_dates_exempt")
     rule = R.check_date_order("loss_date", "<=", "notice_date", exempt=F.col("_dates_exempt"),
                               name="loss_before_notice")
     rule.cells = ("filing_id", "loss_date", "notice_date")
@@ -106,18 +109,18 @@ def _min_elapsed(t, p, df):
 
 
 def _month_label(t, p, df):
-    df = _trimmed_exempt(t, df, "month_label", "filing_id", "_month_label_exempt")
+    df = with_exemption(t, df, "month_label", "filing_id", "_month_label_exempt")
     return df, R.check_month_label("assigned_date", "assigned_month", exempt=F.col("_month_label_exempt"),
                                    name="month_label")
 
 
 def _composed_id(t, p, df):
-    df = _trimmed_exempt(t, df, "composed_id", "claim_no", "_composed_id_exempt")
+    df = with_exemption(t, df, "composed_id", "claim_no", "_composed_id_exempt")
     return df, R.check_composed_id("claim_no", "insured_doc", "loss_date", exempt=F.col("_composed_id_exempt"),
                                    name="composed_claim_id")
 
 
-def _concept_required(t, p, df):
+def concept_rule(t, p, df):
     flag = "_concept_listed"
     rule = R.check_required_if(F.trim(F.col("line")) == "OTROS GASTOS", "concept", F.col(flag),
                                ("line", "concept"), name="concept_required")
@@ -149,7 +152,7 @@ def _credit_id(t, p, df):
                                  name="credit_id")
 
 
-def _counterparty(t, p, df):
+def counterparty_rule(t, p, df):
     df = L.flag_matches(df, t.reference_list("coinsurers"), [(F.col("coinsurer"), "value")], "_coinsurer_ok")
     return df, R.check_counterparty("lead_share", "coinsurer", F.col("_coinsurer_ok"), name="counterparty")
 
@@ -160,12 +163,12 @@ def _proposal_counterparty(t, p, df):
     return df, R.Rule("proposal_counterparty", full | F.col("_coinsurer_ok"), ("lead_share", "coinsurer"))
 
 
-def _co_insured() -> Column:
+def co_insured() -> Column:
     return F.trim(F.col("issuance_type")) != "DIRECTO"
 
 
 def _partner_amount(t, p, df):
-    return df, R.check_partner_amount("amount", "partner_share", "partner_amount", _co_insured(),
+    return df, R.check_partner_amount("amount", "partner_share", "partner_amount", co_insured(),
                                       name="partner_amount")
 
 
@@ -185,13 +188,13 @@ def _against_master(t, p, df):
                       ("policy_no", "holder", "holder_doc", "issuance_type"))
 
 
-def _lead_share_master(t, p, df):
+def lead_share_master_rule(t, p, df):
     m = t.policy_master.select(F.trim("policy_no").alias("policy_no"),
                                P.parse_share("lead_share").alias("share")).where(F.col("share").isNotNull())
     df = L.flag_matches(df, m, [(F.trim(F.col("policy_no")), "policy_no"), (P.parse_share("lead_share"), "share")],
                         "_share_agrees", identity=["source", "row_id"],
                         hot=t.hot_ledger_keys(F.trim(F.col("policy_no"))), size_bound=t.row_count("policy_master"))
-    valid = ~F.coalesce(_co_insured(), F.lit(False)) | F.col("_share_agrees")
+    valid = ~F.coalesce(co_insured(), F.lit(False)) | F.col("_share_agrees")
     return df, R.Rule("lead_share_master", valid, ("policy_no", "lead_share"))
 
 
@@ -209,7 +212,7 @@ def _positive_product(t, p, df):
 def _bank_pair(t, p, df):
     df = L.flag_matches(df, t.bank_master, [(F.col("bank_key"), "bank_key"), (F.col("bank_value"), "bank_value")],
                         "_bank_known")
-    df = _trimmed_exempt(t, df, "banks", "filing_id", "_banks_exempt")
+    df = with_exemption(t, df, "banks", "filing_id", "_banks_exempt")
     valid = F.col("bank_key").isNull() | F.col("_bank_known")
     return df, R.Rule("bank_master_pair", valid, ("filing_id", "bank_key", "bank_value"),
                       exempt=F.col("_banks_exempt"))
@@ -269,7 +272,7 @@ CHECKS: dict[str, Check] = {c.name: c for c in [
     Check("check_code_consistency", "objections", True,
           _simple(lambda: R.check_code_consistency("claim_no", "policy_no", "line_code", "insured_doc", "code_prefixes"))),
     Check("check_composed_id", "proposals", False, _composed_id),
-    Check("check_concept_required", "payments", False, _concept_required),
+    Check("check_concept_required", "payments", False, concept_rule),
     Check("check_other_docs_required", "payments", False, _other_docs),
     Check("check_compliance_flags", "payments", False,
           _simple(lambda: R.check_compliance_flags("aml_flag", "aml_done", name="aml_flags"))),
@@ -277,7 +280,7 @@ CHECKS: dict[str, Check] = {c.name: c for c in [
           _simple(lambda: R.check_compliance_flags("aml_flag", "aml_done", "aml_waived", name="aml_flags_objections"))),
     Check("check_pattern_if", "payments", False, _expiry),
     Check("check_credit_id", "assignments", True, _credit_id),
-    Check("check_counterparty", "payments", False, _counterparty),
+    Check("check_counterparty", "payments", False, counterparty_rule),
     Check("check_amount_if_shared", "objections", True,
           _simple(lambda: R.check_amount_if_shared("lead_share", "partner_amount", "partner_amount_if_shared"))),
     Check("check_lead_amount", "payments", False,
@@ -289,7 +292,7 @@ CHECKS: dict[str, Check] = {c.name: c for c in [
                                                                              "shares_sum"))),
     Check("check_positive_product", "proposals", False, _positive_product),
     Check("check_against_master", "payments", False, _against_master),
-    Check("check_lead_share_master", "payments", False, _lead_share_master),
+    Check("check_lead_share_master", "payments", False, lead_share_master_rule),
     Check("check_composed_lookup", "proposals", False, _composed_lookup),
     Check("check_proposal_master", "proposals", False, _against_master),
     Check("check_proposal_counterparty", "proposals", False, _proposal_counterparty),

@@ -27,6 +27,9 @@ def test_suite_matches_single_checks(spark, data_root, ledger):
 
 
 def test_failure_counts_cover_every_rule(spark, data_root):
-    out = audits.rule_failure_counts(spark, f"{data_root}/sf0.001").collect()
-    assert len(out) == len(CHECKS)
+    folder = f"{data_root}/sf0.001"
+    out = audits.rule_failure_counts(spark, folder).collect()
+    t = Tables(spark, folder)
+    rules = {(ledger, rule.name) for ledger in audits.LEDGERS for rule in audits.suite(t, ledger, JUNE_2025)[1]}
+    assert len(rules) > len(CHECKS) and sorted((r.ledger, r.rule) for r in out) == sorted(rules)
     assert all(r.failures <= r.rows_checked for r in out)
