@@ -23,3 +23,31 @@ def test_even_shards_and_whole_groups(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(len(where[g]) > 1 for g in groups) <= 9  # only groups on a border are cut
     assert lay_out_shards(docs.limit(0)).collect() == []
+
+
+def shards_of_groups(spark, sizes, singles):
+    """In how many of ten shards each group of equal texts ends, for groups of these sizes among other documents."""
+    rng = random.Random(11)
+    texts = [f"group {g:04} {'x' * 40}" for g, n in enumerate(sizes) for _ in range(n)]
+    texts += [sentence(rng, rng.randrange(5, 20), 10**6) for _ in range(singles)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where, load = defaultdict(set), defaultdict(int)
+    for r in lay_out_shards(docs, shards=10).collect():
+        where[texts[r.doc_id]].add(r.shard)
+        load[r.shard] += r.size
+    assert len(load) == 10 and max(load.values()) - min(load.values()) <= 2 * max(len(t) + 16 for t in texts)
+    return [len(where[f"group {g:04} {'x' * 40}"]) for g in range(len(sizes))]
+
+
+def test_groups_that_fit_stay_whole(spark):
+    assert set(shards_of_groups(spark, [2, 3, 5] * 150, 2000)) == {1}
+    assert set(shards_of_groups(spark, [200, *[2, 3] * 100], 3000)) == {1}  # the first is half a shard
+
+
+def test_large_group_takes_few_shards(spark):
+    spread, *others = shards_of_groups(spark, [1500, *[2, 3] * 100], 2000)
+    assert spread <= 5 and set(others) == {1}
+
+
+def test_without_unlinked_documents_only_borders_cut(spark):
+    assert sum(n > 1 for n in shards_of_groups(spark, [3] * 900, 0)) <= 9
