@@ -1,7 +1,8 @@
 """Benchmark passages inside documents, in Spark expressions only.
 
 Where a document has a word shingle of the benchmark, a window as long as the item that shingle comes
-from is laid over it. Windows and items get SimHash fingerprints. The fingerprints are cut into blocks,
+from is laid over it, moved inside the text where it would reach past an end. A text shorter than the
+item is one window. Windows and items get SimHash fingerprints. The fingerprints are cut into blocks,
 and items are listed under every block value within two bits of their own, so each window meets all
 items of its length whose fingerprints differ in at most ``RADIUS`` bits. The shingles of window and
 item, weighted by how often they occur, then decide.
@@ -102,28 +103,31 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     hits = scratch.store(rows.select("doc_id", F.posexplode(shingles(word_numbers(F.col("text")))).alias("at", "shingle")).join(
         seeds, "shingle"))
-    starts = hits.join(spots, "shingle").select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "length").where(
-        "start >= 0").distinct()
-    starts = scratch.store(starts)
+    starts = scratch.store(hits.join(spots, "shingle").select(
+        "doc_id", (F.col("at") - F.col("offset")).alias("start"), "length").distinct())
     texts = scratch.store(rows.join(scratch.store(starts.select("doc_id").distinct()), "doc_id", "left_semi").select(
-        "doc_id", word_numbers(F.col("text")).alias("words")))
-    windows = starts.join(texts, "doc_id").where(F.col("start") + F.col("length") <= F.size("words")).select(
-        "doc_id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
+        "doc_id", word_numbers(F.col("text")).alias("words")).withColumn("size", F.size("words")))
+    inside = F.greatest(F.least(F.col("start"), F.col("size") - F.col("length")), F.lit(0))
+    starts = starts.join(texts.select("doc_id", "size"), "doc_id").select("doc_id", inside.alias("start"), "length").distinct()
+    windows = starts.join(texts, "doc_id").select(
+        "doc_id", "start", "length", F.least("length", "size").alias("held"),
+        F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
     windows = scratch.store(windows.withColumn("print", fingerprint(F.col("window"))))
-    keys = windows.select("doc_id", "start", "length", "print", F.explode(blocks(F.col("print"))).alias("key"))
+    keys = windows.select("doc_id", "start", "length", "held", "print", F.explode(blocks(F.col("print"))).alias("key"))
     listed = items.select("item_id", "length", F.col("print").alias("item_print"), F.explode(near_blocks(F.col("print"))).alias("key"))
     pairs = keys.join(listed, ["length", "key"]).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select("doc_id", "start", "length", "item_id").distinct()
-    # weighted similarity: both have the same number of shingles in all
+        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(
+        "doc_id", "start", "length", "held", "item_id").distinct()
+    # weighted similarity
     pairs = scratch.store(pairs)
     theirs = items.select("item_id", F.explode(shingles(F.col("words"))).alias("shingle")).groupBy("item_id", "shingle").agg(
         F.count("*").alias("wanted"))
     ours = pairs.join(windows.select("doc_id", "start", "length", "window"), ["doc_id", "start", "length"]).select(
-        "doc_id", "start", "length", "item_id", F.explode(shingles(F.col("window"))).alias("shingle"))
-    common = ours.groupBy("doc_id", "start", "length", "item_id", "shingle").agg(F.count("*").alias("found")).join(
-        theirs, ["item_id", "shingle"]).groupBy("doc_id", "item_id", "start", "length").agg(
+        "doc_id", "start", "length", "held", "item_id", F.explode(shingles(F.col("window"))).alias("shingle"))
+    common = ours.groupBy("doc_id", "start", "length", "held", "item_id", "shingle").agg(F.count("*").alias("found")).join(
+        theirs, ["item_id", "shingle"]).groupBy("doc_id", "item_id", "start", "length", "held").agg(
         F.sum(F.least("found", "wanted")).alias("common"))
-    total = 2 * (F.col("length") - (SHINGLE - 1)) - F.col("common")
+    total = F.col("length") + F.col("held") - 2 * (SHINGLE - 1) - F.col("common")
     similar = common.where(100 * F.col("common") >= percent * total).withColumn("similarity", F.col("common") / total)
     return similar.groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")).select(

@@ -10,13 +10,13 @@ def shingle_counts(w):
 
 
 def brute_force(docs, items):
-    """Every item against every window of its length."""
+    """Every item against every window of its length, or the whole text if that is shorter."""
     found = {}
     for item_id, item in items:
         wanted, n = shingle_counts(words((item or "").lower())), len(words(item))
         for doc_id, text in docs:
             w = words((text or "").lower())
-            for at in range(len(w) - n + 1 if n >= 5 else 0):
+            for at in range(max(len(w) - n, 0) + 1 if n >= 5 else 0):
                 have = shingle_counts(w[at:at + n])
                 s = (have & wanted).total() / (have | wanted).total()
                 if s >= 0.8 and s >= found.get((doc_id, item_id), 0):
@@ -25,7 +25,7 @@ def brute_force(docs, items):
 
 
 def test_equals_brute_force(spark):
-    """Made-up items inside made-up documents: whole, in capitals, with words changed at the ends or cut short."""
+    """Made-up items inside made-up documents: whole, in capitals, with words changed at the ends or cut short, also by the text's ends."""
     rng = random.Random(8)
     items = [(i, sentence(rng, rng.randrange(12, 60), 300)) for i in range(30)] + [(90, None), (91, "too short"), (92, "w1 " * 20)]
     texts = [*ODD_TEXTS, "w1 " * 60, items[3][1], items[3][1]]
@@ -33,6 +33,8 @@ def test_equals_brute_force(spark):
         w = item.split()
         texts += [f"{sentence(rng, rng.randrange(40), 300)} {t} {sentence(rng, rng.randrange(40), 300)}" for t in
                   (item, item.upper(), " ".join([*w[:-1], "other"]), " ".join(["new", *w[2:]]), " ".join(w[:len(w) // 2]), edited(rng, item, 3))]
+        more, tenth = sentence(rng, 30, 300), len(w) // 10
+        texts += [" ".join(t) for t in (w[:-1], w[1:], w[tenth:], [*w[1:], more], [more, *w[:-1]], [more, *w[:len(w) - tenth]])]
     docs = list(enumerate(texts))
     frame = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, item_id int")
     bench = spark.createDataFrame([*items, items[0]], "item_id long, text string")
