@@ -23,7 +23,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -105,15 +105,19 @@ def read_workbook(name: str, content: bytes, sheets: set[str] | None = None) ->
 
 
 def ingest_workbooks(spark: SparkSession, folder: str, sheets: list[str] | None = None,
-                     pattern: str = "*.xlsx") -> DataFrame:
-    """Every workbook under ``folder`` as one sheet-row table; one sheet list or all sheets."""
+                     pattern: str = "*.xlsx", source: Column | None = None) -> DataFrame:
+    """Every workbook under ``folder`` as one sheet-row table; one sheet list or all sheets.
+
+    ``source`` names a file's source from its ``path``, so that several files can be parts of one; by
+    default it is the file name.
+    """
     wanted = set(sheets) if sheets else None
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), "content")
+        .select((F.regexp_extract("path", r"([^/]+)$", 1) if source is None else source).alias("name"), "content")
     )
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
