@@ -2,7 +2,8 @@
 
 Expected numbers are generated per series with ``sequence`` in fixed-size
 blocks (a block start per 10,000 numbers, each block exploded on its own row),
-so a long range never becomes one huge array in one task. Membership tests are
+so a long range never becomes one huge array in one task. The blocks are dealt
+over all shuffle partitions before they are exploded. Membership tests are
 anti and left joins on the number.
 """
 
@@ -21,6 +22,9 @@ def expand_ranges(ranges: DataFrame, start: str, end: str, out: str = "voucher_n
     """One row per number from ``start`` to ``end`` inclusive, for each input row; none when end < start."""
     blocks = ranges.where(F.col(end) >= F.col(start)).withColumn(
         "__block", F.explode(F.sequence(F.col(start), F.col(end), F.lit(BLOCK).cast("long"))))
+    # a fixed number, since adaptive execution would merge the few bytes of the blocks into one task again
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, start, "__block")
     return blocks.withColumn(
         out, F.explode(F.sequence(F.col("__block"), F.least(F.col("__block") + BLOCK - 1, F.col(end))))
     ).drop("__block")

@@ -84,6 +84,11 @@ def test_expand_ranges_in_blocks(spark):
     assert [tuple(r) for r in agg] == [(1, 25_000, 5, 25_004, 25_000)]
 
 
+def test_expand_ranges_over_several_tasks(spark):
+    one = spark.createDataFrame([(1, 300_000)], "a long, b long").coalesce(1)
+    assert S.expand_ranges(one, "a", "b", "n").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_monthly_matrix_totals_truncated_cells(spark):
     df = spark.createDataFrame([("A", 1, "1.9"), ("B", 1, "1.9"), ("B", 2, None)], "line string, m int, v string")
     rep = A.monthly_matrix(df, F.col("line"), F.col("m"), F.sum(F.col("v").cast("decimal(18,2)")).cast("long"))
