@@ -1,10 +1,10 @@
 """Documents linked by the Jaccard similarity of their word shingles, with a token-group matrix.
 
-Similar documents are first put into groups. The matrix holds which shingles occur in which
-group (the union over its members). How many of a document's leading shingles a group holds
-bounds the document's overlap with every member, so only groups that reach the bound are opened
-and only their members are compared. Groups grow by verified links, so the thousands of near
-copies of one text are one group and are never compared pairwise.
+Similar documents are first put into groups: each is compared with a few hubs, and verified links make the groups.
+The matrix holds which shingles occur in which group (the union over its members). How many of a document's
+leading shingles a group holds bounds the document's overlap with every member, so only groups that reach the bound
+are opened. No two members of one group are compared again, so thousands of near copies need pairs in proportion to
+their number.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.bitmap import in_bitmap, key_bitmap
@@ -66,19 +66,18 @@ def describe_sets(length: int, percent: int, frequent: np.ndarray):
     """Tasks that turn (doc_id, text) into the size, identity, sketch and leading shingles of the text's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, identity, least, sketches, leading = [], [], [], [], []
+            size, identity, sketches, leading = [], [], [], []
             for words in word_hashes(batch.column(1), fold_case=True):
                 s = shingle_set(words, length)
                 size.append(len(s))
                 identity.append(int((mix(s + np.uint64(len(s)))).sum(dtype=np.uint64).view(np.int64)) if len(s) else None)
-                least.append(int(s[:1].view(np.int64)[0]) if len(s) else None)
                 sketches.append(set_sketch(s))
                 leading.append(leading_shingles(s, frequent, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, leading)])
             values = np.concatenate(leading) if leading else np.zeros(0, np.int64)
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n": pa.array(size, pa.int64()), "set_id": pa.array(identity, pa.int64()),
-                "least": pa.array(least, pa.int64()), "sketch": pa.array(sketches, pa.binary()),
+                "sketch": pa.array(sketches, pa.binary()),
                 "leading": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))})
     return describe
 
@@ -134,18 +133,19 @@ class SetJoin:
         often = counts.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
         self.sets = self.scratch.store(self.docs.mapInArrow(
             describe_sets(length, percent, key_bitmap(often, "token")),
-            "doc_id long, n long, set_id long, least long, sketch binary, leading array<long>"))
+            "doc_id long, n long, set_id long, sketch binary, leading array<long>"))
         # documents with equal sets are one: the one with the smallest id stands for them
         self.classes = self.scratch.store(self.sets.where("n > 0").groupBy("set_id", "n").agg(
-            F.min("doc_id").alias("rep"), F.first("least").alias("least"), F.first("sketch").alias("sketch")))
+            F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch")))
 
     def shared_leading(self) -> DataFrame:
-        """(token, rep, n, least) for the leading shingles that several documents have."""
+        """(token, rep, n, own) for the leading shingles that several documents have; own counts the document's others."""
         tokens = self.sets.select("doc_id", F.explode("leading").alias("token"))
         several = tokens.groupBy("token").count().where("count > 1").select("token")
-        reps = self.classes.select(F.col("rep").alias("doc_id"), "n", "least")
+        reps = self.classes.select(F.col("rep").alias("doc_id"), "n")
+        own = F.col("n") - self.needed("n") + self.shared - F.count("*").over(Window.partitionBy("doc_id"))
         return self.scratch.store(tokens.join(self.scratch.store(several), "token").join(reps, "doc_id")
-                                  .select("token", F.col("doc_id").alias("rep"), "n", "least"))
+                                  .select("token", F.col("doc_id").alias("rep"), "n", own.alias("own")))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the distinct pairs (a, b) whose sets are similar enough."""
@@ -166,39 +166,64 @@ class SetJoin:
     def links(self) -> DataFrame:
         """Links (a, b) that connect the same documents as all links do."""
         leading = self.shared_leading()
-        # groups: documents with the same least shingle join the first of them, the group's head, if similar
-        least = self.scratch.store(leading.groupBy("rep", "least").agg(F.count("*").alias("k")).where(
-            F.col("k") >= self.shared).select("rep", "least"))
-        first = self.scratch.store(least.groupBy("least").agg(F.min("rep").alias("b"), F.count("*").alias("k")).where("k > 1"))
-        joined = self.verified(least.join(first, "least").where("rep != b").select(F.col("rep").alias("a"), "b"))
-        members = joined.select(F.col("a").alias("rep"), F.col("b").alias("head"))
-        leading = self.scratch.store(leading.join(members, "rep", "left").select(
-            "token", "rep", "n", F.coalesce("head", "rep").alias("head")))
-        queries = self.qualifying(leading)
-        # a document similar to a group's head is linked with the whole group
-        heads = self.verified(queries.select(F.greatest("rep", "other").alias("a"), F.least("rep", "other").alias("b")).distinct())
-        links = joined.union(heads)
-        return links.union(self.verified(self.open_groups(leading, queries, components(links, self.scratch))))
+        near = self.verified(self.hub_pairs(leading))
+        groups = components(near, self.scratch).withColumnRenamed("node", "rep")
+        leading = self.scratch.store(leading.join(groups, "rep", "left").select(
+            "token", "rep", "n", F.coalesce("component", "rep").alias("group")))
+        return near.union(self.verified(self.open_groups(leading, self.qualifying(leading))))
+
+    def similar_size(self, n: str, other: str) -> Column:
+        return (100 * F.col(n) >= self.percent * F.col(other)) & (100 * F.col(other) >= self.percent * F.col(n))
+
+    def hub_pairs(self, leading: DataFrame) -> DataFrame:
+        """Pairs of each document with two hubs per leading shingle, in proportion to the shingles.
+
+        One hub is the document with the fewest shingles of its own: a text that the others of a cluster were
+        copied from. The other is drawn for each shingle, so that copies of copies meet, too.
+        """
+        rep = [F.xxhash64("token", "rep"), F.col("rep").alias("hub"), F.col("n").alias("n_hub")]
+        hubs = self.scratch.store(leading.groupBy("token").agg(
+            F.min(F.struct("own", *rep)).alias("central"), F.min(F.struct(*rep)).alias("drawn")).select("token", F.explode(
+                F.array(*[F.struct(f"{h}.hub", f"{h}.n_hub") for h in ("central", "drawn")])).alias("h")).select("token", "h.*"))
+        return leading.join(hubs, "token").where((F.col("rep") != F.col("hub")) & self.similar_size("n", "n_hub")).select(
+            F.greatest("rep", "hub").alias("a"), F.least("rep", "hub").alias("b")).distinct()
+
+    def needed(self, n: str | Column) -> Column:
+        """Shingles that a set of ``n`` has in common with any similar set, at least."""
+        return F.ceil(self.percent * (F.col(n) if isinstance(n, str) else n) / 100)
+
+    def may_match(self, n: str, other: str | Column, common: str) -> Column:
+        """Whether sets of these sizes can be similar if they have ``common`` leading shingles in common.
+
+        Take the set whose leading shingles end first in the order of all shingles. It has ``needed`` less ``shared`` others, and
+        only those can be common besides the leading ones, so the overlap is bounded.
+        """
+        n, other = F.col(n), F.col(other) if isinstance(other, str) else other
+        overlap = F.col(common) - self.shared + self.needed(F.greatest(n, other))
+        return (100 + self.percent) * overlap >= self.percent * (n + other)
 
     def qualifying(self, leading: DataFrame) -> DataFrame:
-        """(rep, n, head, other): groups in whose union a document has enough leading shingles to match a member."""
-        matrix = leading.groupBy("token", F.col("head").alias("other")).agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
+        """(rep, n, other, common): groups of smaller number whose union holds enough of a document's leading shingles
+        for a member to match it."""
+        matrix = leading.groupBy("token", F.col("group").alias("other")).agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
         fits = (100 * F.col("n_max") >= self.percent * F.col("n")) & (100 * F.col("n") >= self.percent * F.col("n_min"))
-        bound = leading.join(self.scratch.store(matrix), "token").where((F.col("head") != F.col("other")) & fits)
-        return self.scratch.store(bound.groupBy("rep", "n", "head", "other").count().where(F.col("count") >= self.shared).drop("count"))
-
-    def open_groups(self, leading: DataFrame, queries: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pairs of a document and the members of a qualifying group that no link connects with it yet."""
-        def grouped(name: str) -> DataFrame:
-            return groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-        apart = F.coalesce("head_group", "head") != F.coalesce("other_group", "other")
-        inside = self.scratch.store(leading.where("rep != head").select(
-            F.col("head").alias("other"), F.col("rep").alias("b"), F.col("n").alias("n_b")).distinct())
-        queries = queries.where("head < other").join(inside.select("other").distinct(), "other", "left_semi").join(
-            grouped("head"), "head", "left").join(grouped("other"), "other", "left").where(apart)
-        similar_size = (100 * F.col("n") >= self.percent * F.col("n_b")) & (100 * F.col("n_b") >= self.percent * F.col("n"))
-        return self.scratch.store(queries.select(F.col("rep").alias("a"), "n", "other")).join(inside, "other").where(
-            similar_size).select("a", "b")
+        bound = leading.join(self.scratch.store(matrix), "token").where((F.col("other") < F.col("group")) & fits)
+        found = bound.groupBy("rep", "n", "other").agg(
+            F.count("*").alias("common"), F.min("n_min").alias("n_min"), F.max("n_max").alias("n_max")).where(F.col("common") >= self.shared)
+        # the further a member's size is from the document's, the fewer leading shingles have to be common, so the ends of the
+        # range decide; of the larger sizes that need as much as the largest, the first asks for the least
+        smallest = F.greatest(F.col("n_min"), self.needed("n"))
+        largest = F.least(F.col("n_max"), F.floor(100 * F.col("n") / self.percent))
+        largest = F.greatest(F.col("n"), F.floor(100 * (self.needed(largest) - 1) / self.percent) + 1)
+        return self.scratch.store(found.where(
+            self.may_match("n", F.least(smallest, "n_max"), "common") | (F.col("n_max") >= F.col("n")) & self.may_match("n", largest, "common")
+        ).drop("n_min", "n_max"))
+
+    def open_groups(self, leading: DataFrame, queries: DataFrame) -> DataFrame:
+        """Pairs of a document and those members of the groups it qualifies for that can match it by size."""
+        members = leading.select(F.col("group").alias("other"), F.col("rep").alias("b"), F.col("n").alias("n_b")).distinct()
+        return queries.join(members, "other").where(
+            self.similar_size("n", "n_b") & self.may_match("n", "n_b", "common")).select(F.col("rep").alias("a"), "b")
 
 
 def mixed_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerwatch.llm.jaccard_join import similar_documents
+from ledgerwatch.llm.jaccard_join import SetJoin, similar_documents
 from tests.llm.corpus import ODD_TEXTS, edited, lower_ascii, sentence, words
 
 
@@ -55,3 +56,24 @@ def test_groups_equal_brute_force(spark, percent):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_pairs_grow_with_a_cluster_not_with_its_square(spark, monkeypatch):
+    """Near copies of one made-up text, up to four words apart from it."""
+    verified, pairs = SetJoin.verified, []
+
+    def counted(join, candidates):
+        pairs.append(candidates.count())
+        return verified(join, candidates)
+    monkeypatch.setattr(SetJoin, "verified", counted)
+    totals = []
+    for copies in (500, 2000):
+        pairs.clear()
+        rng = random.Random(7)
+        text = sentence(rng, 150, 5000)
+        rows = [(i, edited(rng, text, rng.randrange(5))) for i in range(copies)]
+        got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        sizes = got.groupBy("component_id").count().orderBy(F.desc("count")).limit(2).collect()
+        assert sizes[0]["count"] > 0.8 * copies and sizes[1]["count"] < 0.01 * copies  # the most edited are on their own
+        totals.append(sum(pairs))
+    assert totals[1] < 6 * totals[0] and totals[1] < 30 * 2000, (totals, pairs)
