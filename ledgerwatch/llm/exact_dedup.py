@@ -1,19 +1,25 @@
 """Exact duplicates, safe for groups of copies of any size.
 
-Only texts whose digest occurs more than once are compared. They are merged first within each
-task, then within salted digest groups, then over the salts; every stage groups by the full text.
+Only texts whose digest occurs more than once are compared: a bitmap of repeated digests, tested where texts are
+read, keeps the others out of all shuffles. The rest is merged first within each task, then within salted
+digest groups, then over the salts; every stage groups by the full text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.bitmap import in_bitmap, key_bitmap
 from ledgerwatch.llm.scratch import Scratch
 
 SALTS = 64
+BITMAP_BITS = 25
+HOT = 10_000  # a group with more than this part of all rows is looked up without a shuffle; there are fewer such groups
 
 
 def sha256(text: Column) -> Column:
@@ -29,6 +35,14 @@ def merged(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
+def maybe_repeated(bitmap: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tasks that drop rows whose key is not in the bitmap of repeated ones."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_bitmap(bitmap, batch.column("key").to_numpy().view(np.uint64))))
+    return select
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      normalise: Callable[[Column], Column] = unchanged,
                      digest: Callable[[Column], Column] = sha256) -> DataFrame:
@@ -43,13 +57,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).withColumn("digest", digest(F.col("text")))
     hashed = rows.select("doc_id", "digest", sha256(F.col("text")).alias("text_sha256"))
     ids = scratch.store(hashed)
-    repeated = scratch.store(ids.groupBy("digest").count().where("count > 1").select("digest"))
-    copies = rows.join(repeated, "digest", "left_semi").select(
+    repeated = ids.groupBy("digest").count().where("count > 1").select(F.xxhash64("digest").alias("key"))
+    keyed = rows.withColumn("key", F.xxhash64("digest"))
+    # a text that gets through by chance is a group of one
+    copies = keyed.mapInArrow(maybe_repeated(key_bitmap(repeated, "key", BITMAP_BITS)), keyed.schema).select(
         "digest", "text", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"),
         F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     groups = scratch.store(merged(merged(copies, "digest", "salt", "text"), "digest", "text"))
     clashing = scratch.store(groups.groupBy("digest").count().where("count > 1").select("digest"))
-    found = ids.join(groups.join(clashing, "digest", "left_anti").drop("text"), "digest", "left")
+    settled = scratch.store(groups.join(clashing, "digest", "left_anti").drop("text"))
+    hot = F.broadcast(settled.where(F.col("group_size") * HOT > ids.count()))
+    found = ids.join(hot, "digest").unionByName(ids.join(hot, "digest", "left_anti").join(settled, "digest", "left"))
     if not clashing.isEmpty():
         exact = rows.join(clashing, "digest", "left_semi").join(groups, ["digest", "text"])
         found = found.join(clashing, "digest", "left_anti").unionByName(
