@@ -27,7 +27,7 @@ from ledgerwatch.llm.scratch import Scratch
 LIMIT = 20  # bits of the longest code; the decoding table has 2**LIMIT entries
 STRIDE = 256
 BLOCK = 1 << 16  # ids after which a block ends; a longer document is a block of its own
-HELD = 1 << 25  # characters of text whose ids a task remembers
+HELD = 1 << 22  # characters of text whose ids a task remembers
 WHITE = r"\t-\r\x20\x85\xa0  -     　"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
@@ -52,7 +52,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         pieces = PIECE.findall(text) if self.in_pieces else [text]
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        new = list(set(pieces).difference(self.known))
         for piece, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(encoding.ids, np.uint32).tobytes()
             self.held += len(piece)
@@ -88,8 +88,7 @@ def count_ids(stored: type, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), stored), minlength=size)
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), stored), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.record_batch({"id": seen.astype(np.int64), "n": total[seen]})
     return run
