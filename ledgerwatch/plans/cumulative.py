@@ -11,8 +11,8 @@ from ledgerwatch.functions import parsing as P
 from ledgerwatch.operators.reconcile import reconcile_amounts
 from ledgerwatch.operators.rules import DIGITS
 from ledgerwatch.operators.skew import hot_keys, salted_join
-from ledgerwatch.plans.jobs import append_history
-from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
+from ledgerwatch.plans.jobs import append_history, voucher_gap_run
+from ledgerwatch.plans.period import JUNE_2025, AuditPeriod, month_end, shift_months
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.audit_report import batch_date_of, load_audit_report
 from ledgerwatch.sources.tables import Tables
@@ -133,3 +133,10 @@ def cumulative_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod
     sinks.overwrite_partitions(written.hint("rebalance", "batch"), path, ["batch"])
     append_history(spark, data_dir, period)
     return spark.read.schema(written.schema).parquet(path).select(*result.columns)
+
+
+def voucher_next_month(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
+    """The payment voucher states of a month and of the month after it, which starts from the first one's state."""
+    after = shift_months(period.month_start, 1)
+    states = [voucher_gap_run(spark, data_dir, p) for p in (period, AuditPeriod(month_end(after.year, after.month)))]
+    return states[0].unionByName(states[1])

@@ -8,6 +8,7 @@ folder (see :mod:`ledgerwatch.sources.sinks`) and return what they wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -264,18 +265,14 @@ def month_end_gate(spark: SparkSession, data_dir: str, period: AuditPeriod = JUN
     cmp = cmp.withColumn("matches", F.coalesce(F.col("current_total") == F.col("previous_total"), F.lit(False)))
     out_dir = sinks.run_folder(spark, data_dir)
     gate = sinks.publish_table(cmp, f"{out_dir}/gates/assignments_month_end/{period.tag}")
-    passed = gate.where(~F.col("matches")).isEmpty()
-    if passed:
+    _log_mismatches(spark, gate, f"{out_dir}/logs/month_end_mismatches", period)
+    if gate.where(~F.col("matches")).isEmpty():
         rows = t.ledger("assignments", period.cutoff)
         month = F.month(P.parse_date("assigned_date"))
         sinks.publish_table(A.monthly_matrix(rows, F.trim("line"), month, F.sum(P.amount_or_zero("reserve"))
                                              .cast("long")), f"{out_dir}/reports/assignments_reserve")
         sinks.publish_table(A.monthly_matrix(rows, F.trim("line"), month, F.count(F.col("reserve"))),
                             f"{out_dir}/reports/assignments_count")
-    else:
-        sinks.overwrite_partitions(
-            gate.where(~F.col("matches")).withColumn("run_id", F.lit(period.tag)),
-            f"{out_dir}/logs/month_end_mismatches", ["run_id"])
     return gate
 
 
@@ -285,14 +282,20 @@ def objections_count_gate(spark: SparkSession, data_dir: str, period: AuditPerio
     cmp = _period_comparison(t, "objections", period, with_totals=False)
     cmp = cmp.withColumn("matches", F.coalesce(F.col("current_rows") == F.col("previous_rows"), F.lit(False)))
     out_dir = sinks.run_folder(spark, data_dir)
-    # the row without a month replaces what an earlier run logged if no month differs any more
-    mismatches = cmp.where(~F.col("matches")).unionByName(
-        spark.range(1).select(F.lit(False).alias("matches")), allowMissingColumns=True)
-    sinks.overwrite_partitions(mismatches.withColumn("run_id", F.lit(period.tag)),
-                               f"{out_dir}/logs/objections_count_mismatches", ["run_id"])
+    _log_mismatches(spark, cmp, f"{out_dir}/logs/objections_count_mismatches", period)
     return cmp
 
 
+def _log_mismatches(spark: SparkSession, months: DataFrame, log: str, period: AuditPeriod) -> None:
+    """Makes the months that do not match all that the log holds for this run, besides a row without a month.
+
+    That row replaces what an earlier run logged if no month differs any more.
+    """
+    mismatches = months.where(~F.col("matches")).unionByName(
+        spark.range(1).select(F.lit(False).alias("matches")), allowMissingColumns=True)
+    sinks.overwrite_partitions(mismatches.withColumn("run_id", F.lit(period.tag)), log, ["run_id"])
+
+
 def _period_comparison(t: Tables, ledger: str, period: AuditPeriod, with_totals: bool) -> DataFrame:
     def side(extract):
         rows = t.ledger(ledger, extract).where(_in_closed_period("assigned_date", period))
@@ -411,17 +414,19 @@ def voucher_gap_run(spark: SparkSession, data_dir: str, period: AuditPeriod = JU
     """Missing payment voucher numbers of the month folded into the next sequence state, written as a new version."""
     t = Tables(spark, data_dir)
     used = _used_vouchers(t.ledger("payments"), period)
-    state = S.payment_gaps_state(used, t.voucher_register, t.voucher_state, "payments", period.cutoff)
-    return _write_state(spark, data_dir, t, state, "payments", period)
+    earlier = earlier_states(spark, data_dir, "payments", period)
+    state = S.payment_gaps_state(used, t.voucher_register, earlier, "payments", period.cutoff)
+    return _write_state(spark, data_dir, state, "payments", period)
 
 
 def objection_voucher_gaps(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Missing objection voucher numbers of the month, and the new bounds; the next state is written."""
     t = Tables(spark, data_dir)
     used = _used_vouchers(t.ledger("objections", period.cutoff), period)
-    found, bounds = S.newly_used_gaps(used, t.voucher_register, t.voucher_state, "objections", period.cutoff)
-    state = S.objection_state_rows(found, bounds, used, t.voucher_state, "objections", period.cutoff)
-    _write_state(spark, data_dir, t, state, "objections", period)
+    earlier = earlier_states(spark, data_dir, "objections", period)
+    found, bounds = S.newly_used_gaps(used, t.voucher_register, earlier, "objections", period.cutoff)
+    state = S.objection_state_rows(found, bounds, used, earlier, "objections", period.cutoff)
+    _write_state(spark, data_dir, state, "objections", period)
     g = found.select("series_id", F.lit("gap").alias("kind"), F.col("voucher_no").cast("long"),
                      F.lit(None).cast("long").alias("first_no"), F.lit(None).cast("long").alias("last_no"))
     b = bounds.select("series_id", F.lit("bounds").alias("kind"), F.lit(None).cast("long").alias("voucher_no"),
@@ -436,16 +441,26 @@ def _used_vouchers(rows: DataFrame, period: AuditPeriod) -> DataFrame:
         F.col("voucher_no").isNotNull()).distinct()
 
 
-def _write_state(spark: SparkSession, data_dir: str, t: Tables, state: DataFrame, ledger: str,
-                 period: AuditPeriod) -> DataFrame:
-    """Writes the state as the cutoff's version; earlier versions (seeded from the input) stay."""
+def earlier_states(spark: SparkSession, data_dir: str, ledger: str, period: AuditPeriod) -> DataFrame:
+    """The ledger's sequence states from before the cutoff: what earlier runs wrote, and the input table for other dates.
+
+    Later versions are never read, so an old month can be run again after newer ones.
+    """
+    before = (F.col("ledger") == ledger) & (F.col("as_of") < F.lit(period.cutoff))
+    first = Tables(spark, data_dir).voucher_state.where(before)
+    try:
+        written = spark.read.schema(first.schema).parquet(f"{sinks.run_folder(spark, data_dir)}/voucher_state").where(before)
+    except AnalysisException:  # no run has written a state yet
+        return first
+    return first.join(written.select("as_of").distinct(), "as_of", "left_anti").unionByName(written)
+
+
+def _write_state(spark: SparkSession, data_dir: str, state: DataFrame, ledger: str, period: AuditPeriod) -> DataFrame:
+    """Writes the state as the cutoff's version; other versions stay."""
     path = f"{sinks.run_folder(spark, data_dir)}/voucher_state"
-    seed = t.voucher_state.where((F.col("ledger") == ledger) & (F.col("as_of") < F.lit(period.cutoff)))
-    sinks.overwrite_partitions(seed.select(*state.columns), path, ["ledger", "as_of"])
     sinks.overwrite_partitions(state, path, ["ledger", "as_of"])
     written = spark.read.schema(state.schema).parquet(path)
-    return written.where((F.col("ledger") == ledger) & (F.col("as_of") == F.lit(period.cutoff))).select(
-        *state.columns)
+    return written.where((F.col("ledger") == ledger) & (F.col("as_of") == F.lit(period.cutoff))).select(*state.columns)
 
 
 def append_history(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:

@@ -3,7 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
-from ledgerwatch.plans.cumulative import cumulative_proposals, voucher_backlog
+from ledgerwatch.plans.cumulative import cumulative_proposals, voucher_backlog, voucher_next_month
+from ledgerwatch.plans.jobs import voucher_gap_run
 from ledgerwatch.plans.period import AuditPeriod
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import LEDGER_SCHEMA
@@ -64,3 +65,22 @@ def test_cumulative_proposals(spark, tmp_path):
     assert (got[3].approved, got[3].settled, got[3].difference, got[3].amount_ok) == (Decimal("1000.90"), 900, Decimal("100.90"), True)
     assert [(got[i].id_format_ok, got[i].amount_format_ok) for i in (3, 4, 6)] == [(True, True), (True, False), (False, False)]
     assert got[4].key is None and got[0].key == "2023111 5" and got[0].year == 2025
+
+
+def test_each_month_starts_from_the_state_before_it(spark, tmp_path):
+    owners = {104: " red proveedores"}
+    write(spark, tmp_path, "voucher_register", [(n, 1, owners.get(n, "PAGOS")) for n in range(90, 106)],
+          "voucher_no long, series_id long, owner string")
+    write(spark, tmp_path, "voucher_state", [
+        (1, "payments", dt.date(2025, 5, 31), *v) for v in [(97, None, None), (98, None, None), (None, 90, 100)]],
+        "series_id long, ledger string, as_of date, pending_no long, first_no long, last_no long")
+    june = [(v, "2025-06-03") for v in ("98", "101", "103", "105", "x")]
+    write_ledger(spark, tmp_path, "payments", [{"source": "f", "voucher_no": v, "movement_date": d} for v, d in [*june, ("97", "1/7/2025")]])
+
+    def rows(df):
+        return sorted((r.as_of.month, r.pending_no or 0, r.first_no, r.last_no) for r in df.collect())
+    both = [(6, 0, 101, 105), (6, 97, None, None), (6, 102, None, None), (7, 0, 101, 105), (7, 102, None, None)]
+    assert rows(voucher_next_month(spark, str(tmp_path))) == both
+    # June again, after July, starts from May's state; July is then as it was
+    assert rows(voucher_gap_run(spark, str(tmp_path))) == both[:3]
+    assert rows(voucher_gap_run(spark, str(tmp_path), AuditPeriod.of("2025-07-31"))) == both[3:]
