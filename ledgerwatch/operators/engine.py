@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.rules import Lookup, PrefixLookup, Rule
@@ -87,15 +87,19 @@ def _verdicts(rules: Sequence[Rule]) -> Column:
     return F.array(*structs)
 
 
-def run_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def run_rules(df: DataFrame, rules: Sequence[Rule], checked: Observation | None = None) -> DataFrame:
     """Findings of a suite as one long table.
 
     Columns: ``rule``, ``source``, ``row_id``, ``columns`` (the blamed column
     names) and ``cells`` (their stored values). One finding per row and rule.
+    ``checked`` observes the number of rows, ``rows_checked``, in the pass that writes the findings.
     """
     _check_names(rules)
+    rows = prepare(df, rules)
+    if checked is not None:
+        rows = rows.observe(checked, F.count(F.lit(1)).alias("rows_checked"))
     f = (
-        prepare(df, rules)
+        rows
         .select(*ROW_KEY, F.explode(_verdicts(rules)).alias("f"))
         .where(F.col("f").isNotNull())
     )

@@ -11,7 +11,7 @@ the spreadsheet cells (``AI12``) of the blamed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import cell_addresses
@@ -27,6 +27,7 @@ from ledgerwatch.plans.rule_sets import (
     objection_coinsurance_rules,
     objection_date_rules,
     objection_row_rules,
+    payment_rules,
 )
 from ledgerwatch.sources import sinks
 from ledgerwatch.sources.findings import replace_findings
@@ -35,6 +36,7 @@ from ledgerwatch.sources.tables import Tables
 LEDGERS = ("assignments", "payments", "objections", "proposals")
 # Assignments and objections come monthly with earlier months' files; their audits read the current extract.
 MONTHLY = ("assignments", "objections")
+REGISTER = "run_id string, audit string, rule string, rows_checked long, findings long"
 
 
 def suite(t: Tables, ledger: str, period: AuditPeriod) -> tuple[DataFrame, list[Rule]]:
@@ -72,50 +74,60 @@ def _as_findings(df: DataFrame, rule: str, cells: list[str]) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str, ledger: str, findings: DataFrame, rules: list[str],
-         period: AuditPeriod) -> DataFrame:
-    """Replaces the run's findings of these rules in the ledger's audit log and returns them as logged."""
+         period: AuditPeriod, checked: Observation) -> DataFrame:
+    """Replaces the run's findings of these rules in the ledger's audit log and returns them as logged.
+
+    The pass that writes the findings also counts them, and each rule is registered with its findings and the rows
+    it checked, also when it found nothing.
+    """
+    found = Observation()
     logged = findings.withColumns({
         "addresses": cell_addresses("columns", jobs.CELL_POSITIONS),
         "run_id": F.lit(period.tag),
-    })
-    log = f"{sinks.run_folder(spark, data_dir)}/audit_findings/{ledger}"
-    return replace_findings(logged, log, period.tag, rules).select(*findings.columns, "addresses")
+    }).observe(found, *[F.count_if(F.col("rule") == r).alias(r) for r in rules])
+    out_dir = sinks.run_folder(spark, data_dir)
+    result = replace_findings(logged, f"{out_dir}/audit_findings/{ledger}", period.tag, rules).select(*findings.columns, "addresses")
+    rows, counts = checked.get["rows_checked"], found.get
+    register = spark.createDataFrame([(period.tag, ledger, r, rows, counts[r]) for r in rules], REGISTER).coalesce(1)
+    sinks.overwrite_partitions(register, f"{out_dir}/audit_runs", ["run_id", "audit", "rule"])
+    return result
 
 
-def _row_findings(t: Tables, ledger: str, period: AuditPeriod) -> tuple[DataFrame, list[str]]:
+def _row_findings(t: Tables, ledger: str, period: AuditPeriod) -> tuple[DataFrame, list[str], Observation]:
     df, rules = suite(t, ledger, period)
-    return run_rules(df, rules), [r.name for r in rules]
+    checked = Observation()
+    return run_rules(df, rules, checked), [r.name for r in rules], checked
 
 
 def audit_payments(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Payments audit: row and co-insurance rules, voucher gaps and state, control totals and reports."""
     t = Tables(spark, data_dir)
-    findings, names = _row_findings(t, "payments", period)
+    findings, names, checked = _row_findings(t, "payments", period)
     jobs.voucher_gap_run(spark, data_dir, period)
     jobs.publish_payment_reports(spark, data_dir)
     out_dir = sinks.run_folder(spark, data_dir)
     sinks.publish_table(jobs.sum_measures(spark, data_dir), f"{out_dir}/reports/payments_measures")
     sinks.publish_table(jobs.check_control_totals(spark, data_dir), f"{out_dir}/reports/payments_control_totals")
-    return _log(spark, data_dir, "payments", findings, names, period)
+    return _log(spark, data_dir, "payments", findings, names, period, checked)
 
 
 def audit_objections(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Objections audit: row rules with the time bar, voucher gaps and state, the monthly count gate and report."""
     t = Tables(spark, data_dir)
-    findings, names = _row_findings(t, "objections", period)
+    findings, names, checked = _row_findings(t, "objections", period)
     jobs.objection_voucher_gaps(spark, data_dir, period)
     gate = jobs.objections_count_gate(spark, data_dir, period)
     if gate.where(~F.col("matches")).isEmpty():
         sinks.publish_table(jobs.objections_monthly_count(spark, data_dir, period),
                             f"{sinks.run_folder(spark, data_dir)}/reports/objections_monthly_count")
-    return _log(spark, data_dir, "objections", findings, names, period)
+    return _log(spark, data_dir, "objections", findings, names, period, checked)
 
 
 def audit_assignments(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Assignments audit: row rules, seven-key and carried-over duplicates, coverage dependency,
     partner-feed and snapshot checks; reports are published only when the closed months agree."""
     t = Tables(spark, data_dir)
-    findings, names = _row_findings(t, "assignments", period)
+    findings, names, checked = _row_findings(t, "assignments", period)
     dup = _as_findings(jobs.multi_key_duplicates(spark, data_dir, period), "duplicate_keys",
                        ["claim_no", "filing_id"])
     carried = _as_findings(jobs.carryover_duplicates(spark, data_dir, period), "carried_over_duplicate",
@@ -130,14 +142,14 @@ def audit_assignments(spark: SparkSession, data_dir: str, period: AuditPeriod =
     jobs.month_end_gate(spark, data_dir, period)
     extra = ["duplicate_keys", "carried_over_duplicate", "coverage_dependency"]
     return _log(spark, data_dir, "assignments", findings.unionByName(dup).unionByName(carried).unionByName(dep),
-                names + extra, period)
+                names + extra, period, checked)
 
 
 def audit_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Proposal batch audit: reconciliation with the audit report, amount mismatches, ids repeated
     in the batch or in history, id and amount formats, and the proposal row rules."""
     t = Tables(spark, data_dir)
-    findings, names = _row_findings(t, "proposals", period)
+    findings, names, checked = _row_findings(t, "proposals", period)
     recon = jobs.reconcile_proposals(spark, data_dir)
     counts = jobs.occurrence_count(spark, data_dir)
     hist = jobs.count_in_history(spark, data_dir, period)
@@ -175,13 +187,20 @@ def audit_proposals(spark: SparkSession, data_dir: str, period: AuditPeriod = JU
     for e in extra:
         all_findings = all_findings.unionByName(e)
     return _log(spark, data_dir, "proposals", all_findings,
-                names + ["amount_mismatch", "repeated_id", "repeated_key", "id_format", "amount_format"], period)
+                names + ["amount_mismatch", "repeated_id", "repeated_key", "id_format", "amount_format"], period, checked)
 
 
 def _run_rule_set(spark: SparkSession, data_dir: str, ledger: str, build: RuleSet, period: AuditPeriod) -> DataFrame:
     t = Tables(spark, data_dir)
-    df, rules = build(t, period, t.ledger(ledger, period.cutoff))
-    return _log(spark, data_dir, ledger, run_rules(df, rules), [r.name for r in rules], period).select("source", "row_id", "rule")
+    df, rules = build(t, period, t.ledger(ledger, period.cutoff if ledger in MONTHLY else None))
+    checked = Observation()
+    return _log(spark, data_dir, ledger, run_rules(df, rules, checked), [r.name for r in rules], period, checked).select(
+        "source", "row_id", "rule")
+
+
+def payments_row_audit(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
+    """Payment rows that break any rule of the payments ledger; logged by rule."""
+    return _run_rule_set(spark, data_dir, "payments", payment_rules, period)
 
 
 def objections_row_audit(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:

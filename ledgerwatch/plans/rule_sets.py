@@ -1,4 +1,4 @@
-"""Rules that the objections and assignments ledgers must keep, besides the single checks.
+"""Rules that the payments, objections and assignments ledgers must keep, besides the single checks.
 
 A rule set takes the tables, the period and the ledger's rows; it returns the rows with the lookups that its rules
 need, and the rules. A null cell breaks a rule unless the rule's comment allows it.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import lookups as L
 from ledgerwatch.operators import rules as R
-from ledgerwatch.plans.checks import co_insured, concept_rule, counterparty_rule, lead_share_master_rule, with_exemption
+from ledgerwatch.plans.checks import CHECKS, co_insured, concept_rule, counterparty_rule, lead_share_master_rule, with_exemption
 from ledgerwatch.plans.period import AuditPeriod
 from ledgerwatch.sources.tables import Tables
 
@@ -99,7 +99,53 @@ def assignment_rules(t: Tables, period: AuditPeriod, df: DataFrame) -> tuple[Dat
     ]
 
 
+def payment_further_rules(t: Tables, period: AuditPeriod, df: DataFrame) -> tuple[DataFrame, list[R.Rule]]:
+    """Date, month label, agreement, holder and expiry rules of payments, which no single check covers."""
+    cells = t.read("ledger_cells").select(*ROW, "agreement_no", "holder_flag").dropDuplicates(ROW)
+    df = with_exemption(t, df.join(cells, ROW, "left"), "month_label", "filing_id", "_month_label_exempt")
+    df = L.flag_matches(df, t.policy_master, [(F.col("holder"), "holder")], "_holder_known", identity=ROW,
+                        hot=t.hot_ledger_keys(F.col("holder")), size_bound=t.row_count("policy_master"))
+    agreement = R.check_range("agreement_no", 1, 30, "agreement")
+    agreement.valid = agreement.valid & F.trim("agreement_no").rlike(r"^[0-9]+(\.[0-9]+)?\z")
+    flagged = R.Lookup("_holder_flagged", F.col("holder"), t.reference_list("mandatory_holders"))
+    holder_flag = F.when(F.col(flagged.flag), F.col("holder_flag").isin("SI", "NO")).otherwise(F.col("holder_flag").isNull())
+    # besides unemployment claims, those of exempt lines may state an expiry
+    line = F.trim("line")
+    exempt_line = R.Lookup("_expiry_exempt", line, t.reference_list("aml_exempt_lines"))
+    expiry = F.when(F.coalesce(line == "DESEMPLEO", F.lit(False)), F.col("expiry").rlike(R.EXPIRY)).otherwise(
+        F.col("expiry").isNull() | F.col(exempt_line.flag))
+    return df, [
+        *[R.check_date(c, c) for c in ("notice_date", "assigned_date", "loss_date", "sent_date")],
+        R.check_month_label("assigned_date", "assigned_month", F.col("_month_label_exempt"), "month_label"),
+        agreement,
+        R.Rule("check_holder_flag", holder_flag, ("holder", "holder_flag"), lookups=(flagged,)),
+        valid_or_listed(t, "holder", F.col("holder"), "name_exempt_values", F.col("_holder_known"), ("holder",)),
+        R.Rule("expiry", expiry, ("line", "expiry"), lookups=(exempt_line,)),
+    ]
+
+
+# The single checks that belong to the payments rule set, and what their rules are called there if not as the check.
+PAYMENT_CHECKS = {
+    "check_empty": "", "check_integer": "", "check_length": "", "check_pattern": "", "check_whitespace": "",
+    "check_trimmed_id": "", "check_options": "", "check_share_format": "", "check_concept_required": "",
+    "check_other_docs_required": "", "check_compliance_flags": "", "check_in_list": "", "check_counterparty": "",
+    "check_lead_share_master": "", "check_lead_amount": "", "check_partner_amount": "", "check_allocation": "",
+    "check_date_order": "", "check_max_elapsed": "", "apply_exemptions": "bank", "check_date": "movement_date"}
+
+
+def payment_rules(t: Tables, period: AuditPeriod, df: DataFrame) -> tuple[DataFrame, list[R.Rule]]:
+    """All rules of payments in one set."""
+    rules = []
+    for check, name in PAYMENT_CHECKS.items():
+        df, rule = CHECKS[check].build(t, period, df)
+        rule.name = name or check
+        rules.append(rule)
+    df, further = payment_further_rules(t, period, df)
+    return df, rules + further
+
+
 RULE_SETS: dict[str, tuple[RuleSet, ...]] = {
+    "payments": (payment_further_rules,),
     "objections": (objection_row_rules, objection_date_rules, objection_coinsurance_rules),
     "assignments": (assignment_rules,),
 }

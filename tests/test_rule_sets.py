@@ -1,10 +1,13 @@
-"""The objections and assignments rule sets on rows made up for the tests: one sound row, and one fault in each other row."""
+"""The payments, objections and assignments rule sets on rows made up for the tests: one sound row, and one fault in each other row."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.plans import audits
+from ledgerwatch.sources import sinks
 from ledgerwatch.sources.tables import LEDGER_SCHEMA
 
 JUNE = dt.date(2025, 6, 30)
@@ -17,6 +20,25 @@ SOUND = {
     "partner_share": "0.4", "partner_amount": "400"}
 
 CASES = {
+    audits.payments_row_audit: ("payments", [
+        ({}, set()), ({"reactivated": "x"}, {"check_empty"}), ({"erp_no": "1.0"}, {"check_integer"}),
+        ({"filing_id": "2025 06 001 00001"}, {"check_length", "check_pattern"}), ({"filing_id": "2025-06 001 000001"}, {"check_pattern"}),
+        ({"holder": "SIN  NOMBRE"}, {"check_whitespace"}), ({"payment_ref": None}, {"check_trimmed_id"}),
+        ({"event_flag": "si"}, {"check_options"}), ({"partner_share": "0.400"}, {"check_share_format"}),
+        ({"line": "OTROS GASTOS", "expiry": None, "concept": "x"}, {"check_concept_required"}),
+        ({"other_docs": None}, {"check_other_docs_required"}), ({"aml_done": "X"}, {"check_compliance_flags"}),
+        ({"coinsurer": "NADIE"}, {"check_in_list", "check_counterparty"}), ({"coinsurer": None}, {"check_counterparty"}),
+        ({"policy_no": "1"}, {"check_lead_share_master"}), ({"lead_amount": "601"}, {"check_lead_amount"}),
+        ({"partner_amount": "401"}, {"check_partner_amount"}),
+        ({"partner_share": "0.5", "partner_amount": "500"}, {"check_allocation"}),
+        ({"loss_date": "2025-06-03"}, {"check_date_order"}), ({"sent_date": "2027-06-03"}, {"check_max_elapsed"}),
+        ({"bank_value": "w"}, {"bank"}), ({"movement_date": "2025-02-30"}, {"movement_date"}),
+        ({"notice_date": None}, {"notice_date", "check_date_order"}), ({"assigned_date": "x"}, {"assigned_date", "month_label"}),
+        ({"loss_date": "x"}, {"loss_date", "check_date_order"}), ({"sent_date": None}, {"sent_date"}),
+        ({"assigned_month": "Junio"}, {"month_label"}), ({"row_id": 101}, {"agreement"}), ({"row_id": 102}, {"agreement"}),
+        ({"row_id": 103}, {"check_holder_flag"}), ({"row_id": 999}, {"agreement"}), ({"holder": "LIZ"}, {"holder", "check_holder_flag"}),
+        ({"holder": "LIZ", "row_id": 104}, {"holder"}), ({"expiry": "junk"}, {"expiry"}), ({"line": "VIDA"}, {"expiry"}),
+        ({"line": "EXENTA "}, set())]),
     audits.objections_row_audit: ("objections", [
         ({"filing_id": "2025  06 001 000001"}, {"filing_id"}), ({"filing_id": None}, {"filing_id"}),
         ({"filing_id": "2025 06\t001 000001"}, set()),
@@ -59,9 +81,12 @@ def tables(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
     write("reference_lists", [("coinsurers", "OTRA SA"), ("erp_allowed", "listed"), ("concepts", "HURTO"), ("concepts", "HURTO"),
                               ("concepts", None), ("name_exempt_values", "SIN NOMBRE"), ("expiry_allowed", "later"),
-                              ("exempt_policies", "34777")], "list_name string, value string")
+                              ("exempt_policies", "34777"), ("mandatory_holders", "LIZ"), ("name_exempt_values", "SIN  NOMBRE"),
+                              ("aml_exempt_lines", "EXENTA")], "list_name string, value string")
     write("exemptions", [(r, "excused ") for r in ("payment_ref", "banks", "dates", "month_label") * 2], "rule string, key_1 string")
     write("bank_master", [("k", "v")], "bank_key string, bank_value string")
+    further = [("f", i, " 30 ", None) for i in range(60)] + [("f", 101, "30.5", None), ("f", 102, "1e1", None), ("f", 103, "1", "SI"), ("f", 104, "1.0", "NO")]
+    write("ledger_cells", further * 2, "source string, row_id long, agreement_no string, holder_flag string")
     write("policy_master", [("34900 ", "ANA", "0.600"), ("34900", "ANA", None), ("1", "LUZ", "0.7")],
           "policy_no string, holder string, lead_share string")
 
@@ -74,12 +99,14 @@ def tables(spark, tmp_path):
 @pytest.mark.parametrize("audit", CASES, ids=lambda a: a.__name__)
 def test_each_rule(spark, tables, audit):
     ledger, cases = CASES[audit]
-    folder = tables([SOUND | {"ledger": ledger, "row_id": i} | change for i, (change, _) in enumerate(cases)])
-    found = {i: set() for i in range(len(cases))}
-    for r in audit(spark, folder).collect():
-        assert r.rule not in found[r.row_id]
-        found[r.row_id].add(r.rule)
-    assert found == {i: broken for i, (_, broken) in enumerate(cases)}
+    sound = SOUND | {"ledger": ledger, "row_id": 0} | ({"concept": None} if ledger == "payments" else {})
+    folder = tables([sound | {"row_id": i} | change for i, (change, _) in enumerate(cases)])
+    found = [(r.row_id, r.rule) for r in audit(spark, folder).collect()]
+    assert sorted(found) == sorted((change.get("row_id", i), rule) for i, (change, broken) in enumerate(cases) for rule in broken)
+    # every rule is registered with the rows it checked and what it found
+    register = spark.read.parquet(f"{sinks.run_folder(spark, folder)}/audit_runs").where(F.col("audit") == ledger).collect()
+    assert {r.rows_checked for r in register if r.rule in dict(map(reversed, found))} == {len(cases)}
+    assert {r.rule: r.findings for r in register if r.findings} == Counter(rule for _, rule in found)
     # once the rows are corrected, a rerun leaves no earlier finding
-    sound = SOUND | {"ledger": ledger, "row_id": 0} | ({"concept": None} if ledger == "assignments" else {})
+    sound["concept"] = sound["concept"] if ledger == "objections" else None
     assert audit(spark, tables([sound])).collect() == []
