@@ -25,7 +25,7 @@ from ledgerwatch.llm.words import mix, sequence_hashes, word_hashes
 
 WINDOW = 50
 RUN = WINDOW // 2  # every window holds a whole run at any multiple of this position
-BITMAP_BITS = 25
+BITMAP_BITS = 25  # 4 MB sent to each task
 PHRASE_DOCS, STREAMED_DOCS = 200, 500  # documents that one task's automaton is built from, and that it reads
 
 
@@ -50,23 +50,27 @@ def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def window_batches(recurring: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Tasks that return, for documents with any, the windows that may recur and the words they cover (others are 0)."""
+    """Tasks that return the windows that may recur."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, windows, covered = [], [], []
-            for doc_id, words in zip(batch.column(0).to_pylist(), word_hashes(batch.column(1)), strict=True):
-                may = in_bitmap(recurring, least_runs(words))
-                if not may.any():
-                    continue
-                edges = np.zeros(len(words) + 1, np.int64)
-                starts = np.flatnonzero(may)
+            found = [np.unique(sequence_hashes(w, WINDOW)[in_bitmap(recurring, least_runs(w))]) for w in word_hashes(batch.column(1))]
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f) for f in found])
+            hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
+            yield pa.record_batch({"hash": hashes.view(np.int64), "doc_id": ids.astype(np.int64)})
+    return find
+
+
+def covered_words(recurring: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tasks that return the words that recurring windows cover; others are 0."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            covered = []
+            for words in word_hashes(batch.column(1)):
+                edges, starts = np.zeros(len(words) + 1, np.int64), np.flatnonzero(in_bitmap(recurring, least_runs(words)))
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + WINDOW, -1)
-                ids.append(doc_id)
-                windows.append(np.unique(sequence_hashes(words, WINDOW)[may]).view(np.int64))
                 covered.append(np.where(np.cumsum(edges[:-1]) > 0, words, np.uint64(0)).tobytes())
-            yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "windows": pa.array(windows, pa.list_(pa.int64())),
-                                   "words": pa.array(covered, pa.binary())})
+            yield pa.record_batch({"doc_id": batch.column(0), "words": pa.array(covered, pa.binary())})
     return find
 
 
@@ -141,12 +145,12 @@ def id_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": mix(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)).view(np.int64)})
 
 
-def select_batches(bitmap: np.ndarray, inside: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Tasks that keep the documents whose id is, or isn't, in the bitmap."""
+def select_batches(bitmap: np.ndarray, inside: bool = True, spread: bool = True) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tasks that keep the rows whose first column is, or isn't, in the bitmap; ``spread`` if it was built from ``id_keys``."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = in_bitmap(bitmap, mix(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)))
-            yield batch.filter(pa.array(found == inside))
+            keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            yield batch.filter(pa.array(in_bitmap(bitmap, mix(keys) if spread else keys) == inside))
     return select
 
 
@@ -170,12 +174,19 @@ def repeated_words(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """(doc_id, removed): bit masks over the words of each document that has repeated passages."""
     runs = rows.mapInArrow(run_batches, "run long, doc_id long").groupBy("run").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    docs = scratch.store(rows.mapInArrow(window_batches(key_bitmap(runs, "run", BITMAP_BITS)),
-                                         "doc_id long, windows array<long>, words binary"))
-    windows = docs.select("doc_id", F.explode("windows").alias("hash"))
+    recurring = key_bitmap(runs, "run", BITMAP_BITS)
+    windows = rows.mapInArrow(window_batches(recurring), "hash long, doc_id long")
     first = scratch.store(windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                           .where("first < last").select("hash", "first"))
-    pairs = scratch.store(windows.join(first, "hash").where("doc_id > first").select("doc_id", "first").distinct())
+    # only windows that do recur are sent to their first document
+    again = key_bitmap(first, "hash", BITMAP_BITS)
+    pairs = scratch.store(windows.mapInArrow(select_batches(again, spread=False), windows.schema).join(first, "hash").where(
+        "doc_id > first").select("doc_id", "first").distinct())
+    scratch.drop(first)
+    # words are kept just for the documents of these pairs
+    named = key_bitmap(pairs.select(F.explode(F.array("doc_id", "first"))).mapInArrow(id_keys, "key long"), "key", BITMAP_BITS)
+    docs = scratch.store(rows.mapInArrow(select_batches(named), rows.schema).mapInArrow(
+        covered_words(recurring), "doc_id long, words binary"))
     firsts = scratch.store(pairs.select("first").distinct())
     shards = max(1, -(-firsts.count() // PHRASE_DOCS))
     shard = F.pmod(F.xxhash64("first"), F.lit(shards)).alias("shard")
@@ -193,7 +204,9 @@ def repeated_words(rows: DataFrame, scratch: Scratch) -> DataFrame:
         ).groupBy(f"{name}_shard", f"{name}_copy")
     located = with_words(sources, "phrases").cogroup(with_words(streamed, "text")).applyInArrow(
         stream_shard, "doc_id long, removed binary")
-    return scratch.store(located.groupBy("doc_id").agg(F.collect_list("removed").alias("removed")))
+    removed = scratch.store(located.groupBy("doc_id").agg(F.collect_list("removed").alias("removed")))
+    scratch.drop(docs)
+    return removed
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
