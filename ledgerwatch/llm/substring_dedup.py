@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.bitmap import in_bitmap, key_bitmap
 from ledgerwatch.llm.scratch import Scratch
-from ledgerwatch.llm.words import mix, sequence_hashes, word_hashes
+from ledgerwatch.llm.words import mix, sequence_hashes, slices, word_hashes
 
 WINDOW = 50
 RUN = WINDOW // 2  # every window holds a whole run at any multiple of this position
@@ -42,28 +42,30 @@ def least_runs(words: np.ndarray) -> np.ndarray:
 
 
 def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found = [np.unique(least_runs(w)) for w in word_hashes(batch.column(1))]
         ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f) for f in found])
         runs = np.concatenate(found) if found else np.zeros(0, np.uint64)
         yield pa.record_batch({"run": runs.view(np.int64), "doc_id": ids.astype(np.int64)})
 
 
-def window_batches(recurring: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Tasks that return the windows that may recur."""
+def window_batches(recurring: np.ndarray, again: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tasks that return the windows that may recur by their runs and, if a second bitmap is given, by themselves."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [np.unique(sequence_hashes(w, WINDOW)[in_bitmap(recurring, least_runs(w))]) for w in word_hashes(batch.column(1))]
+            if again is not None:
+                found = [f[in_bitmap(again, f)] for f in found]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f) for f in found])
             hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
             yield pa.record_batch({"hash": hashes.view(np.int64), "doc_id": ids.astype(np.int64)})
     return find
 
 
-def covered_words(recurring: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Tasks that return the words that recurring windows cover; others are 0."""
+def covered_words(recurring: np.ndarray, named: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tasks that return, for the named documents, the words that recurring windows cover; others are 0."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in select_batches(named, inside=True)(slices(batches)):
             covered = []
             for words in word_hashes(batch.column(1)):
                 edges, starts = np.zeros(len(words) + 1, np.int64), np.flatnonzero(in_bitmap(recurring, least_runs(words)))
@@ -145,12 +147,12 @@ def id_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": mix(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)).view(np.int64)})
 
 
-def select_batches(bitmap: np.ndarray, inside: bool = True, spread: bool = True) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Tasks that keep the rows whose first column is, or isn't, in the bitmap; ``spread`` if it was built from ``id_keys``."""
+def select_batches(bitmap: np.ndarray, inside: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tasks that keep the documents whose id is, or isn't, in the bitmap."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            yield batch.filter(pa.array(in_bitmap(bitmap, mix(keys) if spread else keys) == inside))
+            found = in_bitmap(bitmap, mix(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)))
+            yield batch.filter(pa.array(found == inside))
     return select
 
 
@@ -175,18 +177,18 @@ def repeated_words(rows: DataFrame, scratch: Scratch) -> DataFrame:
     runs = rows.mapInArrow(run_batches, "run long, doc_id long").groupBy("run").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     recurring = key_bitmap(runs, "run", BITMAP_BITS)
-    windows = rows.mapInArrow(window_batches(recurring), "hash long, doc_id long")
+    schema = "hash long, doc_id long"
+    windows = rows.mapInArrow(window_batches(recurring), schema)
     first = scratch.store(windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                           .where("first < last").select("hash", "first"))
     # only windows that do recur are sent to their first document
     again = key_bitmap(first, "hash", BITMAP_BITS)
-    pairs = scratch.store(windows.mapInArrow(select_batches(again, spread=False), windows.schema).join(first, "hash").where(
+    pairs = scratch.store(rows.mapInArrow(window_batches(recurring, again), schema).join(first, "hash").where(
         "doc_id > first").select("doc_id", "first").distinct())
     scratch.drop(first)
     # words are kept just for the documents of these pairs
     named = key_bitmap(pairs.select(F.explode(F.array("doc_id", "first"))).mapInArrow(id_keys, "key long"), "key", BITMAP_BITS)
-    docs = scratch.store(rows.mapInArrow(select_batches(named), rows.schema).mapInArrow(
-        covered_words(recurring), "doc_id long, words binary"))
+    docs = scratch.store(rows.mapInArrow(covered_words(recurring, named), "doc_id long, words binary"))
     firsts = scratch.store(pairs.select("first").distinct())
     shards = max(1, -(-firsts.count() // PHRASE_DOCS))
     shard = F.pmod(F.xxhash64("first"), F.lit(shards)).alias("shard")

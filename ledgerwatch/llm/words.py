@@ -60,6 +60,13 @@ class Powers:
 BYTE_POWERS, WORD_POWERS = Powers(BASE), Powers(WORD_BASE)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds what it derives from few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows; nulls are empty."""
     column = column.fill_null("").cast(pa.large_string())
