@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerwatch.llm.scratch import Scratch
+from ledgerwatch.llm.words import slices
 
 LIMIT = 20  # bits of the longest code; the decoding table has 2**LIMIT entries
 STRIDE = 256
@@ -77,7 +78,7 @@ def tokenize(path: str, end_id: int, stored: type):
     """Tasks that turn (doc_id, text) into (doc_id, ids), with the end id behind each document's ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path).encode, np.array([end_id], stored)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [np.append(encode(t or "").astype(stored), end).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())})
     return run
@@ -167,7 +168,7 @@ def compress(codes: Codes, stored: type):
     """Tasks that turn (doc_id, ids) into the document's number of ids, code bytes and checkpoints."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, length = codes.by_id
-        for batch in batches:
+        for batch in slices(batches):
             ids = [np.frombuffer(i.as_buffer(), stored) for i in batch.column(1)]
             packed = [pack(code[i], length[i]) for i in ids]
             yield pa.record_batch({
