@@ -7,7 +7,6 @@ The trees are frozen after training and laid out as one table of code lengths.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.sampling import drawn
 from ledgerwatch.llm.words import PIECE, column_bytes
 
 ORDER = 3
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -113,7 +112,7 @@ def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, rows_p
         "text is not null and lang is not null")
     share = rows.groupBy("lang").agg((F.lit(rows_per_language) / F.count("*")).alias("share"))
     chosen = rows.join(F.broadcast(share), "lang").where(  # one row per language
-        F.pmod("pick", F.lit(1_000_000)) < F.col("share") * 1_000_000)
+        drawn(F.col("pick"), F.col("share")))
     counts = chosen.select("lang", "text").mapInArrow(count_contexts, "lang string, code long, n long")
     found = counts.groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas().sort_values(["lang", "code"])
     languages = sorted(found["lang"].unique())
@@ -128,7 +127,7 @@ def predict_batches(trees: ContextTrees) -> Callable[[Iterator[pa.RecordBatch]],
             languages, scores = [], []
             for i, text in enumerate(batch.column(1)):
                 best, score = UNKNOWN, 0.0
-                if trees.languages and LETTER.search(text.as_py() or ""):
+                if trees.languages and any(map(str.isalpha, text.as_py() or "")):
                     bits = trees.code_lengths(data[offsets[i] : offsets[i + 1]])
                     best = trees.languages[int(bits.argmin())]
                     score = float(1 / np.exp2(np.maximum(bits.min() - bits, -1000)).sum())

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.sampling import drawn
 from ledgerwatch.llm.words import column_bytes, mix, word_hashes
 
 FEATURE_BITS = 16
@@ -187,7 +188,7 @@ def unpacked(patterns: np.ndarray) -> np.ndarray:
 def sampled(rows: DataFrame, id_col: str, n: int) -> DataFrame:
     """About ``n`` rows, chosen by a hash of the id."""
     share = n / max(1, rows.count())
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows if share >= 1 else rows.where(drawn(F.xxhash64(id_col, F.lit("sample")), F.lit(share)))
 
 
 def train_quality(docs: DataFrame, flags: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",

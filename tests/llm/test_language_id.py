@@ -54,11 +54,11 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, score double")
+    docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate([*ODD_TEXTS, "½ ²"])], "doc_id long, text string, score double")
     nothing = train(docs.limit(0).withColumn("lang", F.lit("en")), "doc_id", "text", "lang")
     assert {(r.lang_pred, r.score) for r in identify_languages(docs, nothing).collect()} == {("und", 0.0)}
     trees = train(docs.withColumn("lang", F.lit("en")), "doc_id", "text", "lang")
     got = {r.doc_id: r.lang_pred for r in identify_languages(docs, trees).collect()}
-    assert got == {i: "en" if t and any(c.isalpha() for c in t) else "und" for i, t in enumerate(ODD_TEXTS)}
+    assert got == {i: "en" if t and any(c.isalpha() for c in t) else "und" for i, t in enumerate([*ODD_TEXTS, "½ ²"])}
     assert identify_languages(docs.limit(0), trees).collect() == []
     assert docs.where(held_out()).count() < docs.count()
