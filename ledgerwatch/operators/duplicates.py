@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import composite_key
+from ledgerwatch.operators.row_masks import MARK, key_entries, key_masks, with_mark
 from ledgerwatch.operators.skew import hot_keys_from_counts, salted_join
 
 ROW_IDENTITY = ("source", "row_id")
@@ -40,49 +41,36 @@ def with_key_values(df: DataFrame, keys: Sequence[Sequence[str]] = DUPLICATE_KEY
     return df.withColumns({f"k{i}": composite_key(list(k), sep, fill) for i, k in enumerate(keys, start=1)})
 
 
-def _key_values(df: DataFrame, n: int) -> DataFrame:
-    """Long form (``k``, ``v``) of the ``n`` key columns."""
-    pairs = F.array(*[F.struct(F.lit(i).alias("k"), F.col(f"k{i}").alias("v")) for i in range(1, n + 1)])
-    return df.select(F.inline(pairs))
+def _keys(n: int) -> list[Column]:
+    return [F.col(f"k{i}") for i in range(1, n + 1)]
 
 
-def rows_with_all_keys_in(df: DataFrame, key_sets: DataFrame, n: int) -> DataFrame:
-    """Rows whose every key value ``k_i`` is in ``key_sets`` for position ``i``.
-
-    ``key_sets`` is a long (``k``, ``v``) table. Each position is one
-    left-semi join; rows drop out at the first key that fails, so later joins
-    see fewer rows.
-    """
-    out = df
-    for i in range(1, n + 1):
-        allowed = key_sets.where(F.col("k") == i).select(F.col("v").alias(f"__v{i}"))
-        out = out.join(allowed, F.col(f"k{i}") == F.col(f"__v{i}"), "left_semi")
-    return out
-
-
-def multi_key_duplicates(df: DataFrame, keys: Sequence[Sequence[str]] = DUPLICATE_KEYS) -> DataFrame:
+def multi_key_duplicates(df: DataFrame, keys: Sequence[Sequence[str]] = DUPLICATE_KEYS,
+                         identity: Sequence[str] = ROW_IDENTITY) -> DataFrame:
     """Rows for which every key, tested on its own, occurs on two or more rows.
 
-    Adds ``k1`` .. ``kN``. One aggregate counts all key values at once; the
-    repeated ones then filter the rows key by key.
+    Adds ``k1`` .. ``kN``. A key value that occurs once belongs to one row, so one aggregate over all
+    key values names the rows to drop, and no row is ever joined to the other rows of its key.
     """
-    n = len(keys)
-    keyed = with_key_values(df, keys)
-    repeated = (
-        _key_values(keyed, n)
-        .groupBy("k", "v").count()
-        .where(F.col("count") >= 2)
-        .select("k", "v")
+    columns = _keys(len(keys))
+    keyed = with_mark(with_key_values(df, keys), [*[F.col(c) for c in identity], *columns])
+    single = (
+        key_entries(keyed, columns, MARK)
+        .groupBy("__entry").agg(F.count(F.lit(1)).alias("__rows"), *[F.min(m).alias(m) for m in MARK])
+        .where(F.col("__rows") == 1)
     )
-    return rows_with_all_keys_in(keyed, repeated, n)
+    return keyed.join(single.select(*MARK), list(MARK), "left_anti").drop(*MARK)
 
 
 def carryover_duplicates(current: DataFrame, prior: DataFrame,
-                         keys: Sequence[Sequence[str]] = DUPLICATE_KEYS) -> DataFrame:
+                         keys: Sequence[Sequence[str]] = DUPLICATE_KEYS,
+                         identity: Sequence[str] = ROW_IDENTITY) -> DataFrame:
     """Current rows each of whose key values occurs among the prior rows' values of that key."""
-    n = len(keys)
-    prior_values = _key_values(with_key_values(prior, keys), n).distinct()
-    return rows_with_all_keys_in(with_key_values(current, keys), prior_values, n)
+    columns = _keys(len(keys))
+    keyed = with_mark(with_key_values(current, keys), [*[F.col(c) for c in identity], *columns])
+    masks = key_masks(keyed, columns, key_entries(with_key_values(prior, keys), columns))
+    every = masks.where(F.col("__mask") == (1 << len(keys)) - 1)
+    return keyed.join(every, list(MARK), "left_semi").drop(*MARK)
 
 
 def occurrence_count(df: DataFrame, key: Column, name: str,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import parsing as P
+from ledgerwatch.operators.row_masks import MARK, key_entries, key_masks, with_mark
 from ledgerwatch.operators.skew import hot_keys, lookup_join
 
 
@@ -61,12 +62,6 @@ def flag_matches(df: DataFrame, lookup: DataFrame, pairs: Sequence[tuple[Column,
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def not_exempt(df: DataFrame, key: Column, exempt_keys: DataFrame) -> DataFrame:
-    """Rows whose key is not among the exemption keys (a ``value`` column)."""
-    right = exempt_keys.select(F.col("value").alias("__exempt_key"))
-    return df.join(right, key == F.col("__exempt_key"), "left_anti")
-
-
 def exemption_flag(df: DataFrame, key: Column, exempt_keys: DataFrame, flag: str,
                    identity: Sequence[str] | None = ("source", "row_id"),
                    hot: DataFrame | None = None, size_bound: int | None = None) -> DataFrame:
@@ -83,24 +78,15 @@ def apply_exemptions(findings: DataFrame, exemptions: DataFrame, keys: Sequence[
     in the same position of some exemption row. ``all``: every key value must
     be listed in its position, on any exemption rows.
 
-    Only semi and anti joins are used, so repeated exemption rows need no
-    de-duplication and both join sides come straight from a shuffle, where
-    adaptive execution can split a hot key.
+    All positions are looked up in one join (:mod:`ledgerwatch.operators.row_masks`).
     """
-    def listed(i: int) -> DataFrame:
-        return exemptions.select(F.col(f"key_{i}").alias(f"__ex_{i}")).where(F.col(f"__ex_{i}").isNotNull())
-
-    if mode == "any":
-        out = findings
-        for i, key in enumerate(keys, start=1):
-            out = out.join(listed(i), key == F.col(f"__ex_{i}"), "left_anti")
-        return out
+    if mode not in ("any", "all"):
+        raise ValueError("mode is 'any' or 'all'")
+    marked = with_mark(findings, [*[F.col(c) for c in identity], *keys])
+    excused = key_masks(marked, keys, key_entries(exemptions, [F.col(f"key_{i}") for i in range(1, len(keys) + 1)]))
     if mode == "all":
-        excused = findings
-        for i, key in enumerate(keys, start=1):
-            excused = excused.join(listed(i), key == F.col(f"__ex_{i}"), "left_semi")
-        return findings.join(excused.select(*identity), list(identity), "left_anti")
-    raise ValueError("mode is 'any' or 'all'")
+        excused = excused.where(F.col("__mask") == (1 << len(keys)) - 1)
+    return marked.join(excused, list(MARK), "left_anti").drop(*MARK)
 
 
 def master_by_key(master: DataFrame, key: str, share: str) -> DataFrame:

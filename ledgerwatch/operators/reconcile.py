@@ -1,7 +1,7 @@
 """Reconciliations between a ledger and another source.
 
-All of them are joins: anti joins for what one side lacks, set differences
-for snapshot changes, a left join for report amounts and an aggregate-then-join
+Anti joins find what one side lacks, one aggregate over both sides finds
+snapshot changes, a left join for report amounts and an aggregate-then-join
 for history counts (the history is counted once per id and year, never scanned
 per row).
 """
@@ -28,15 +28,12 @@ def missing_from(feed: DataFrame, feed_key: Column, ledger: DataFrame, ledger_ke
 def snapshot_diff(current: DataFrame, previous: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct tuples present on one side only, tagged ``current`` or ``previous``.
 
-    Set difference compares nulls as equal and ignores multiplicity. Each side
-    is made distinct first, so a tuple repeated on many rows is combined
-    map-side before the anti joins shuffle it.
+    Nulls are equal and repeated tuples count once. Both sides are grouped together, so a tuple is
+    combined where it is read and shuffled once.
     """
-    cur = current.select(*cols).distinct()
-    prev = previous.select(*cols).distinct()
-    only_cur = cur.subtract(prev).select(F.lit("current").alias("side"), *cols)
-    only_prev = prev.subtract(cur).select(F.lit("previous").alias("side"), *cols)
-    return only_cur.unionByName(only_prev)
+    sides = current.select(*cols, F.lit(1).alias("__side")).union(previous.select(*cols, F.lit(2).alias("__side")))
+    seen = sides.groupBy(*cols).agg(F.bit_or("__side").alias("__seen")).where(F.col("__seen") != 3)
+    return seen.select(F.when(F.col("__seen") == 1, "current").otherwise("previous").alias("side"), *cols)
 
 
 def reconcile_amounts(rows: DataFrame, report: DataFrame, key: Column, report_key: Column,

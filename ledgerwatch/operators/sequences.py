@@ -1,33 +1,42 @@
 """Voucher number sequences: gaps in a month's numbers and the state carried to the next run.
 
-Expected numbers are generated per series with ``sequence`` in fixed-size
-blocks (a block start per 10,000 numbers, each block exploded on its own row),
-so a long range never becomes one huge array in one task. The blocks are dealt
-over all shuffle partitions before they are exploded. Membership tests are
-anti and left joins on the number.
+Expected numbers are never listed. A series' range is cut into blocks of 10,000, and the used numbers of a
+block, sorted, leave gaps between neighbours; only the numbers in these gaps become rows. Blocks are dealt
+over all shuffle partitions, so one long range is shared by all tasks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 10_000
 NETWORK_OWNER = "RED PROVEEDORES"
 
 
-def expand_ranges(ranges: DataFrame, start: str, end: str, out: str = "voucher_no") -> DataFrame:
-    """One row per number from ``start`` to ``end`` inclusive, for each input row; none when end < start."""
+def _block(number: str) -> Column:
+    return F.col(number) - F.pmod(F.col(number), F.lit(BLOCK))
+
+
+def unused_numbers(ranges: DataFrame, start: str, end: str, used: DataFrame, out: str = "voucher_no") -> DataFrame:
+    """One row per number from ``start`` to ``end`` that ``used`` (column ``voucher_no``) lacks, for each range.
+
+    Both ends count; a range whose end is below its start has no numbers.
+    """
     blocks = ranges.where(F.col(end) >= F.col(start)).withColumn(
-        "__block", F.explode(F.sequence(F.col(start), F.col(end), F.lit(BLOCK).cast("long"))))
+        "__block", F.explode(F.sequence(_block(start), F.col(end), F.lit(BLOCK).cast("long"))))
     # a fixed number, since adaptive execution would merge the few bytes of the blocks into one task again
     tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks.repartition(tasks, start, "__block")
-    return blocks.withColumn(
-        out, F.explode(F.sequence(F.col("__block"), F.least(F.col("__block") + BLOCK - 1, F.col(end))))
-    ).drop("__block")
+    taken = used.groupBy(_block("voucher_no").alias("__block")).agg(F.collect_set("voucher_no").alias("__taken"))
+    first, last = F.greatest("__block", start), F.least(F.col("__block") + BLOCK - 1, F.col(end))
+    inside = F.filter(F.coalesce("__taken", F.array().cast("array<bigint>")), lambda n: (n >= first) & (n <= last))
+    edges = blocks.repartition(tasks, "__block").join(taken, "__block", "left").withColumn(
+        "__edges", F.concat(F.array(first - 1), F.sort_array(inside), F.array(last + 1)))
+    between = F.transform("__edges", lambda n, i: F.struct((n + 1).alias("low"), (F.get("__edges", i + 1) - 1).alias("high")))
+    gap = edges.withColumn("__gap", F.explode(F.filter(between, lambda g: g["low"] <= g["high"])))
+    return gap.withColumn(out, F.explode(F.sequence("__gap.low", "__gap.high"))).drop("__block", "__taken", "__edges", "__gap")
 
 
 def previous_state(state: DataFrame, ledger: str, cutoff: dt.date) -> DataFrame:
@@ -53,17 +62,17 @@ def still_pending(prev: DataFrame, used: DataFrame) -> DataFrame:
     )
 
 
-def gaps(expected: DataFrame, used: DataFrame, register: DataFrame) -> DataFrame:
-    """Expected numbers not used whose register owner is not the provider network.
+def gaps(ranges: DataFrame, used: DataFrame, register: DataFrame) -> DataFrame:
+    """(series_id, voucher_no): unused numbers ``__from`` to ``__to`` whose register owner is not the provider network.
 
     A number the register lacks has no owner and counts as a gap.
     """
-    missing = expected.join(used.select("voucher_no"), "voucher_no", "left_anti")
+    missing = unused_numbers(ranges, "__from", "__to", used).select("series_id", "voucher_no")
     owners = register.select("voucher_no", F.upper(F.trim("owner")).alias("__owner"))
     return (
         missing.join(owners, "voucher_no", "left")
         .where(~F.col("__owner").eqNullSafe(F.lit(NETWORK_OWNER)))
-        .drop("__owner")
+        .select("series_id", "voucher_no")
     )
 
 
@@ -83,8 +92,7 @@ def payment_gaps_state(used: DataFrame, register: DataFrame, state: DataFrame, l
     ranges = bounds.join(top, "series_id", "left").select(
         "series_id", (F.col("last_no") + 1).alias("__from"), F.col("__top").alias("__to"),
         F.col("first_no").alias("__old_first"), F.col("last_no").alias("__old_last"))
-    expected = expand_ranges(ranges, "__from", "__to")
-    new_gaps = gaps(expected.select("series_id", "voucher_no"), used, register).select(
+    new_gaps = gaps(ranges, used, register).select(
         "series_id", F.col("voucher_no").alias("pending_no"))
     old_pending = still_pending(prev, used)
     new_bounds = ranges.select(
@@ -124,8 +132,7 @@ def newly_used_gaps(used: DataFrame, register: DataFrame, state: DataFrame, ledg
     ranges = per_series.select(
         "series_id", (F.col("last_no") + 1).alias("__from"),
         (F.col("last_no") + F.coalesce(F.col("__k"), F.lit(0))).alias("__to"))
-    expected = expand_ranges(ranges, "__from", "__to")
-    found = gaps(expected.select("series_id", "voucher_no"), used, register)
+    found = gaps(ranges, used, register)
     new_bounds = per_series.select(
         "series_id",
         F.when(F.col("__k") > 0, F.col("__min")).otherwise(F.col("first_no")).alias("first_no"),

@@ -77,16 +77,45 @@ def test_payment_sequence_example(spark):
     assert [(r.first_no, r.last_no) for r in out if r.last_no is not None] == [(101, 105)]
 
 
-def test_expand_ranges_in_blocks(spark):
+def test_unused_numbers_in_blocks(spark):
     ranges = spark.createDataFrame([(1, 5, 25_004), (2, 10, 9)], "s long, a long, b long")
-    out = S.expand_ranges(ranges, "a", "b", "n")
+    nothing = spark.createDataFrame([], "voucher_no long")
+    out = S.unused_numbers(ranges, "a", "b", nothing, "n")
     agg = out.groupBy("s").agg(F.count("n"), F.min("n"), F.max("n"), F.count_distinct("n")).collect()
     assert [tuple(r) for r in agg] == [(1, 25_000, 5, 25_004, 25_000)]
 
 
-def test_expand_ranges_over_several_tasks(spark):
+def test_unused_numbers_between_used_ones(spark):
+    ranges = spark.createDataFrame([(1, 9_998, 20_003), (2, 3, 6)], "s long, a long, b long")
+    kept = {(1, 9_998), (1, 10_000), (1, 15_000), (1, 20_003), (2, 5)}
+    used = [n for n in range(9_000, 21_000) if (1, n) not in kept] + [3, 4, 6, 6]
+    out = S.unused_numbers(ranges, "a", "b", spark.createDataFrame([(n,) for n in used], "voucher_no long"), "n")
+    assert {tuple(r) for r in out.select("s", "n").collect()} == kept
+
+
+def test_unused_numbers_over_several_tasks(spark):
     one = spark.createDataFrame([(1, 300_000)], "a long, b long").coalesce(1)
-    assert S.expand_ranges(one, "a", "b", "n").select(F.spark_partition_id()).distinct().count() > 1
+    nothing = spark.createDataFrame([], "voucher_no long")
+    assert S.unused_numbers(one, "a", "b", nothing, "n").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_carryover_needs_every_key_but_not_on_one_row(spark):
+    cols = "source string, row_id long, x string, y string"
+    current = spark.createDataFrame([("f", 0, "1", "a"), ("f", 1, "1", "c"), ("f", 2, None, "b"), ("f", 2, "1", "b")], cols)
+    prior = spark.createDataFrame([("p", 0, "1", "b"), ("p", 1, "2", "a")], cols)
+    got = D.carryover_duplicates(current, prior, keys=[("x",), ("y",)])
+    assert sorted((r.row_id, r.x, r.y) for r in got.collect()) == [(0, "1", "a"), (2, "1", "b")]
+
+
+def test_duplicate_keys_take_three_shuffles(spark):
+    rows = spark.range(100).select(F.lit("f").alias("source"), F.col("id").alias("row_id"), *[
+        (F.col("id") % n).cast("string").alias(c) for n, c in enumerate(sorted({c for k in D.DUPLICATE_KEYS for c in k}), 2)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = D.multi_key_duplicates(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") <= 3
 
 
 def test_monthly_matrix_totals_truncated_cells(spark):
