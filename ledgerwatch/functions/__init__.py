@@ -16,7 +16,6 @@ from ledgerwatch.functions.parsing import (
 from ledgerwatch.functions.text import (
     SPANISH_MONTHS,
     WHITESPACE,
-    as_text,
     cell_address,
     cell_addresses,
     collapse_spaces,
@@ -30,7 +29,7 @@ from ledgerwatch.functions.text import (
 
 __all__ = [
     "MONEY", "SHARE", "SPANISH_MONTHS", "WHITESPACE",
-    "amount_keep_null", "amount_or_zero", "as_text", "cell_address", "cell_addresses", "collapse_spaces",
+    "amount_keep_null", "amount_or_zero", "cell_address", "cell_addresses", "collapse_spaces",
     "column_letters", "composite_key", "digits_only", "month_label", "parse_amount",
     "parse_date", "parse_long", "parse_partner_share", "parse_share", "remove_whitespace",
     "round_cents", "strip_tabs", "whole_days",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.parsing import try_cast
 
 # Whitespace as the ledgers mean it: space, tab, line breaks, vertical tab,
 # form feed and the no-break space. Real characters, so the class reads the
@@ -86,11 +85,3 @@ def composite_key(cols: list[str | Column], sep: str = "-", fill: dict | None =
         name = c if isinstance(c, str) else None
         parts.append(F.coalesce(_col(c), F.lit(fill.get(name, ""))))
     return F.concat_ws(sep, *parts)
-
-
-def as_text(c: str | Column) -> Column:
-    """Value as text; whole numbers print without a decimal part or exponent."""
-    col = _col(c)
-    as_dec = try_cast(col, "decimal(38,10)")
-    whole = F.when(as_dec == F.floor(as_dec), F.floor(as_dec).cast("string"))
-    return F.coalesce(whole, col.cast("string"))

@@ -90,6 +90,21 @@ def stage(frames: Sequence[DataFrame], names: Sequence[str], key: str, date_col:
     return drop_blank_keys(stacked, key).where(filter_period(day, start, end)).withColumn(day_name, day)
 
 
+def with_month(staged: DataFrame, day: str = "movement_day", month: str = "movement_month") -> DataFrame:
+    """Adds the first day of each row's month, to partition by, and sorts each task's rows by day.
+
+    Sorted rows give the files narrow day ranges, so a period filter skips most of the files it opens.
+    """
+    return staged.withColumn(month, F.trunc(day, "month")).sortWithinPartitions(month, day)
+
+
+def read_period(staged: DataFrame, start: dt.date, end: dt.date, day: str = "movement_day",
+                month: str = "movement_month") -> DataFrame:
+    """Rows of a staged table partitioned by month whose day is in ``start`` to ``end``; other months are not listed."""
+    months = F.col(month).between(F.lit(start.replace(day=1)), F.lit(end.replace(day=1)))
+    return staged.where(months & filter_period(F.col(day), start, end))
+
+
 def fill_down(df: DataFrame, col: str, by: str, order: str) -> DataFrame:
     """Copies each group's seed value over the group's later rows.
 

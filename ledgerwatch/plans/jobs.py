@@ -19,7 +19,7 @@ from ledgerwatch.operators import reconcile as C
 from ledgerwatch.operators import reports as A
 from ledgerwatch.operators import sequences as S
 from ledgerwatch.operators.lookups import apply_exemptions
-from ledgerwatch.operators.staging import filter_closed_period, stage
+from ledgerwatch.operators.staging import filter_closed_period, filter_id_year, filter_month, stage, with_month
 from ledgerwatch.operators.staging import fill_down as fill
 from ledgerwatch.operators.staging import split_by_status as flag_processed
 from ledgerwatch.plans.period import JUNE_2025, AuditPeriod
@@ -69,8 +69,7 @@ def multi_key_duplicates(spark: SparkSession, data_dir: str, period: AuditPeriod
 def carryover_duplicates(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_2025) -> DataFrame:
     """Last year's filings in this extract whose seven keys all occur in last year's closing file."""
     t = Tables(spark, data_dir)
-    last_year = str(period.run_year - 1)
-    current = t.ledger("assignments", period.cutoff).where(F.col("filing_id").startswith(last_year))
+    current = t.ledger("assignments", period.cutoff).where(filter_id_year("filing_id", period.run_year - 1))
     prior = t.ledger("assignments", period.closing)
     found = D.carryover_duplicates(current, prior)
     ex = t.exemptions.where(F.col("rule") == "duplicates").select(
@@ -150,14 +149,14 @@ def payments_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment amounts by line and month sent (truncated to whole units), with a total row; published."""
     t = Tables(spark, data_dir)
     path = f"{sinks.run_folder(spark, data_dir)}/reports/payments_monthly"
-    published = sinks.publish_table(_payments_report(t), path)
+    published = sinks.publish_table(A.order_report(_payments_report(t)), path)
     return A.order_report(published)
 
 
 def _payments_matrix(spark: SparkSession, data_dir: str, cell, cell_type: str, name: str) -> DataFrame:
     rows = Tables(spark, data_dir).ledger("payments")
     report = A.monthly_matrix(rows, F.trim("line"), F.month(P.parse_date("sent_date")), cell, cell_type=cell_type)
-    published = sinks.publish_table(report, f"{sinks.run_folder(spark, data_dir)}/reports/{name}")
+    published = sinks.publish_table(A.order_report(report), f"{sinks.run_folder(spark, data_dir)}/reports/{name}")
     return A.order_report(published)
 
 
@@ -186,7 +185,7 @@ def publish_payment_reports(spark: SparkSession, data_dir: str) -> dict[str, Dat
     folder = f"{sinks.run_folder(spark, data_dir)}/reports"
     written = sinks.publish_table(long, f"{folder}/payments_by_line_month")
     return {
-        name: A.order_report(sinks.publish_table(A.widen(written, cell, cell_type=kind), f"{folder}/{name}"))
+        name: A.order_report(sinks.publish_table(A.order_report(A.widen(written, cell, cell_type=kind)), f"{folder}/{name}"))
         for name, (cell, kind) in PAYMENT_REPORTS.items()
     }
 
@@ -435,9 +434,7 @@ def objection_voucher_gaps(spark: SparkSession, data_dir: str, period: AuditPeri
 
 
 def _used_vouchers(rows: DataFrame, period: AuditPeriod) -> DataFrame:
-    d = P.parse_date("movement_date")
-    in_month = (d >= F.lit(period.month_start)) & (d <= F.lit(period.cutoff))
-    return rows.where(in_month).select(P.parse_long("voucher_no").alias("voucher_no")).where(
+    return rows.where(filter_month(P.parse_date("movement_date"), period.cutoff)).select(P.parse_long("voucher_no").alias("voucher_no")).where(
         F.col("voucher_no").isNotNull()).distinct()
 
 
@@ -475,13 +472,15 @@ def stage_ledger(spark: SparkSession, data_dir: str, period: AuditPeriod = JUNE_
     """The payments of the period stacked from every extract file into one published table.
 
     Rows need a claim number and a movement date inside the period (both ends
-    included); repeated business rows from different files are all kept.
+    included); repeated business rows from different files are all kept. The table is partitioned by
+    month, so readers of a shorter period (``operators.staging.read_period``) open only its files.
     """
     raw = spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "ledger_rows"))
     payments = raw.where(F.col("ledger") == "payments")
     staged = stage([payments], payments.columns, "claim_no", "movement_date", period.year_start, period.cutoff).select(
         "source", "row_id", "claim_no", "filing_id", "policy_no", "line", "amount", "movement_day")
-    return sinks.publish_table(staged, f"{sinks.run_folder(spark, data_dir)}/staged/payments")
+    path = f"{sinks.run_folder(spark, data_dir)}/staged/payments"
+    return sinks.publish_table(with_month(staged), path, ["movement_month"]).select(*staged.columns)
 
 
 def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:

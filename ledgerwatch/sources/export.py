@@ -19,11 +19,6 @@ def number_text(c: Column, decimals: int = 2, decimal_sep: str = ",", thousands_
     return F.regexp_replace(marked, "\u0001", thousands_sep)
 
 
-def drop_trailing(df: DataFrame, keep: int) -> DataFrame:
-    """Keeps the first ``keep`` columns, as an export without the sheet's helper columns."""
-    return df.select(*df.columns[:keep])
-
-
 def write_delimited(df: DataFrame, path: str, sep: str) -> None:
     """Writes ``df`` as ``sep``-delimited text with a header line, replacing earlier output.
 

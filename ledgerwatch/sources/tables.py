@@ -39,6 +39,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def business_row(rows: DataFrame) -> Column:
+    """Digest of a ledger row's cells: equal for rows equal in every column but the file and place they came from.
+
+    JSON leaves out nulls and keeps empty text, so the two stay different.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[c for c in rows.columns if c not in ("source", "row_id")])), 256))
+
+
 @dataclass
 class Tables:
     """The tables of one data folder, read lazily."""

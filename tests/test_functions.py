@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import (
-    as_text, cell_address, collapse_spaces, column_letters, digits_only, month_label, parse_amount,
+    cell_address, collapse_spaces, column_letters, digits_only, month_label, parse_amount,
     parse_date, parse_long, parse_partner_share, parse_share, strip_tabs,
 )
 
@@ -62,7 +62,6 @@ def test_text_helpers(spark):
     assert one_column(spark, ["  A \t B  ", "A  B", "x", None], collapse_spaces) == ["A B", "A B", "x", None]
     assert one_column(spark, ["CC 12.345-6", "abc", None], digits_only) == ["123456", "", None]
     assert one_column(spark, ["\t123 ", " 45 ", None], strip_tabs) == ["123", "45", None]
-    assert one_column(spark, ["3400004306", "12.50", "7"], as_text) == ["3400004306", "12.50", "7"]
 
 
 def test_month_label(spark):
