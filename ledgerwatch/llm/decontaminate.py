@@ -20,7 +20,7 @@ from ledgerwatch.llm.scratch import Scratch
 SHINGLE = 5
 BLOCKS = (11, 11, 11, 11, 10, 10)  # bits of each fingerprint block
 RADIUS = 17  # six blocks cannot all differ in three bits or more
-LANES = 0x0001000100010001  # counters of 16 bits side by side
+NARROW, WIDE = 16, 32  # bits of the counters that share a 64-bit sum
 
 
 def bound(value: Column, use) -> Column:
@@ -43,30 +43,39 @@ def shingles(numbers: Column) -> Column:
 
 
 def fingerprint(numbers: Column) -> Column:
-    """SimHash: each bit is the majority of that bit over the words. Counts four bits per sum, up to 65,535 words."""
-    def bits(w: Column) -> Column:
+    """SimHash: each bit is the majority of that bit over the words."""
+    def bits(counter: int, w: Column) -> Column:
         result = F.lit(0).cast("long")
-        for k in range(16):
-            result = result.bitwiseOR(bound(lane_sums(w, k), partial(majorities, k, F.size(w))))
+        for k in range(counter):
+            result = result.bitwiseOR(bound(lane_sums(w, k, counter), partial(majorities, k, counter, F.size(w))))
         return result
-    return bound(numbers, bits)
+    return bound(numbers, lambda w: F.when(F.size(w) < 1 << NARROW, bits(NARROW, w)).otherwise(bits(WIDE, w)))
 
 
-def lane_sums(numbers: Column, k: int) -> Column:
-    """How many numbers have bit k, k + 16, k + 32 and k + 48, in 16 bits each."""
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda s, n: s + F.shiftrightunsigned(n, k).bitwiseAND(F.lit(LANES)))
+def lane_sums(numbers: Column, k: int, counter: int) -> Column:
+    """How many numbers have bit k, k + counter, k + 2 * counter and so on, in ``counter`` bits each."""
+    lanes = F.lit(sum(1 << lane for lane in range(0, 64, counter)))
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda s, n: s + F.shiftrightunsigned(n, k).bitwiseAND(lanes))
 
 
-def majorities(k: int, n: Column, sums: Column) -> Column:
+def majorities(k: int, counter: int, n: Column, sums: Column) -> Column:
     """The bits that more than half of ``n`` numbers have, from their ``lane_sums``."""
     found = F.lit(0).cast("long")
-    for lane in range(4):
-        count = F.shiftrightunsigned(sums, 16 * lane).bitwiseAND(F.lit(0xFFFF).cast("long"))
-        found = found.bitwiseOR(F.when(2 * count > n, F.lit(1 << (k + 16 * lane) if k + 16 * lane < 63 else -(1 << 63)).cast("long"))
+    for lane in range(0, 64, counter):
+        count = F.shiftrightunsigned(sums, lane).bitwiseAND(F.lit((1 << counter) - 1).cast("long"))
+        found = found.bitwiseOR(F.when(2 * count > n, F.lit(1 << (k + lane) if k + lane < 63 else -(1 << 63)).cast("long"))
                                 .otherwise(F.lit(0).cast("long")))
     return found
 
 
+def fingerprints(numbers: Column) -> Column:
+    """One fingerprint over all words and one over each different word once.
+
+    Where few words repeat often, their shares decide the first one, and texts of the same words may differ in it.
+    """
+    return F.array(fingerprint(numbers), fingerprint(F.array_distinct(numbers)))
+
+
 def blocks(print_: Column) -> Column:
     """The fingerprint's blocks as (block, value)."""
     parts, low = [], 0
@@ -91,12 +100,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     ``benchmark`` has item_id and text. Words are compared in lower case. The similarity of a window and
     an item is the sum over their five-word shingles of the smaller count, divided by that of the larger
     one; pairs under ``percent`` / 100 are left out. Items of under five words are too short to tell and
-    match nothing, and so do null texts. Clean documents give no row. Other columns are ignored.
+    match nothing, and so do null texts. Clean documents give no row. Rows repeated with the same id and
+    words count once. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession)
     items = scratch.store(benchmark.select("item_id", word_numbers(F.col("text")).alias("words")).where(
         F.size("words") >= SHINGLE).distinct().select(
-        "item_id", "words", F.size("words").alias("length"), fingerprint(F.col("words")).alias("print")))
+        "item_id", "words", F.size("words").alias("length"), fingerprints(F.col("words")).alias("prints")))
     spots = scratch.store(items.select("length", F.posexplode(shingles(F.col("words"))).alias("offset", "shingle")).distinct())
     seeds = scratch.store(spots.select("shingle").distinct())
     # every shingle of every document meets the benchmark's
@@ -106,16 +116,18 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     starts = scratch.store(hits.join(spots, "shingle").select(
         "doc_id", (F.col("at") - F.col("offset")).alias("start"), "length").distinct())
     texts = scratch.store(rows.join(scratch.store(starts.select("doc_id").distinct()), "doc_id", "left_semi").select(
-        "doc_id", word_numbers(F.col("text")).alias("words")).withColumn("size", F.size("words")))
+        "doc_id", word_numbers(F.col("text")).alias("words")).distinct().withColumn("size", F.size("words")))
     inside = F.greatest(F.least(F.col("start"), F.col("size") - F.col("length")), F.lit(0))
     starts = starts.join(texts.select("doc_id", "size"), "doc_id").select("doc_id", inside.alias("start"), "length").distinct()
     windows = starts.join(texts, "doc_id").select(
         "doc_id", "start", "length", F.least("length", "size").alias("held"),
         F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
-    windows = scratch.store(windows.withColumn("print", fingerprint(F.col("window"))))
-    keys = windows.select("doc_id", "start", "length", "held", "print", F.explode(blocks(F.col("print"))).alias("key"))
-    listed = items.select("item_id", "length", F.col("print").alias("item_print"), F.explode(near_blocks(F.col("print"))).alias("key"))
-    pairs = keys.join(listed, ["length", "key"]).where(
+    windows = scratch.store(windows.withColumn("prints", fingerprints(F.col("window"))))
+    keys = windows.select("doc_id", "start", "length", "held", F.posexplode("prints").alias("kind", "print")).withColumn(
+        "key", F.explode(blocks(F.col("print"))))
+    listed = items.select("item_id", "length", F.posexplode("prints").alias("kind", "item_print")).withColumn(
+        "key", F.explode(near_blocks(F.col("item_print"))))
+    pairs = keys.join(listed, ["length", "kind", "key"]).where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(
         "doc_id", "start", "length", "held", "item_id").distinct()
     # weighted similarity

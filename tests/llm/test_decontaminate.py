@@ -27,8 +27,8 @@ def brute_force(docs, items):
 def test_equals_brute_force(spark):
     """Made-up items inside made-up documents: whole, in capitals, with words changed at the ends or cut short, also by the text's ends."""
     rng = random.Random(8)
-    items = [(i, sentence(rng, rng.randrange(12, 60), 300)) for i in range(30)] + [(90, None), (91, "too short"), (92, "w1 " * 20)]
-    texts = [*ODD_TEXTS, "w1 " * 60, items[3][1], items[3][1]]
+    items = [(i, sentence(rng, rng.randrange(12, 60), 300)) for i in range(30)] + [(90, None), (91, "too short"), (92, "w1 " * 20), (93, "yes no " * 10 + "yes")]
+    texts = [*ODD_TEXTS, "w1 " * 60, "no yes " * 10 + "no", items[3][1], items[3][1]]
     for _, item in items[:30]:
         w = item.split()
         texts += [f"{sentence(rng, rng.randrange(40), 300)} {t} {sentence(rng, rng.randrange(40), 300)}" for t in
@@ -43,3 +43,13 @@ def test_equals_brute_force(spark):
     assert got == want and len(want) > 90
     assert find_benchmark_passages(frame.limit(0), bench).collect() == []
     assert find_benchmark_passages(frame, bench.limit(0)).collect() == []
+
+
+def test_very_long_item_and_repeated_rows(spark):
+    """Made-up words, more than a counter of 16 bits can hold; the document's row is there twice."""
+    item = [f"w{i}" for i in range(70_000)]
+    text = " ".join(["before", *item[:100], "other", *item[101:], "after"])
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "nothing of it")], "doc_id long, text string")
+    got = find_benchmark_passages(docs, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.start_word) for r in got] == [(1, 5, 1)]
+    assert got[0].similarity == (69_996 - 5) / (69_996 + 5)
