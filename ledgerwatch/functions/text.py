@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
 # Whitespace as the ledgers mean it: space, tab, line breaks, vertical tab,
 # form feed and the no-break space. Real characters, so the class reads the
 # same in Java and RE2 regular expressions.
