@@ -49,7 +49,8 @@ def log_factorial(n: Column) -> Column:
     """ln(n!) by Stirling's series at n + 8, taken back by the factors between."""
     x = n + 8.0
     series = x * F.log(x) - x + 0.5 * F.log(x * 6.283185307179586) + 1 / (12 * x) - 1 / (360 * x * x * x)
-    return series - F.log((n + 1) * (n + 2) * (n + 3) * (n + 4.0)) - F.log((n + 5) * (n + 6) * (n + 7) * (n + 8.0))
+    # each product starts from a double, since integers would overflow from 1,290 blocks on
+    return series - F.log((n + 1.0) * (n + 2) * (n + 3) * (n + 4)) - F.log((n + 5.0) * (n + 6) * (n + 7) * (n + 8))
 
 
 def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> Column:

@@ -56,10 +56,19 @@ def test_hypergeometric_distribution(spark, total, marked, drawn):
         assert abs(got[k] / n - want) < 2 / n + 1e-6
 
 
-def test_quotas_place_every_block(spark):
-    quotas = spark.createDataFrame([(1, 1000), (2, 37), (3, 1)], "source_no int, blocks long")
+@pytest.mark.parametrize("total, marked, drawn", [(3000, 1500, 1500)])
+def test_hypergeometric_mean_of_many_blocks(spark, total, marked, drawn):
+    n = 500
+    draw = hypergeometric(F.lit(total), F.lit(marked), F.lit(drawn), (F.col("id") + 0.5) / n)
+    mean = spark.range(n).select(F.avg(draw)).first()[0]
+    assert abs(mean - marked * drawn / total) < 1
+
+
+@pytest.mark.parametrize("sources", [[(1, 1000), (2, 37), (3, 1)], [(1, 12_288), (2, 9000), (3, 1291)]])
+def test_quotas_place_every_block(spark, sources):
+    quotas = spark.createDataFrame(sources, "source_no int, blocks long")
     rows = split_quotas(quotas, 7, 3).collect()
-    for no, blocks in [(1, 1000), (2, 37), (3, 1)]:
+    for no, blocks in sources:
         runs = sorted((r.first, r.last) for r in rows if r.source_no == no)
         assert runs[0][0] == 0 and runs[-1][1] == blocks and all(a[1] == b[0] for a, b in zip(runs, runs[1:], strict=False))
     per_shard = Counter()
