@@ -64,7 +64,7 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> C
     def log_weight(k: Column) -> Column:
         return log_choose(marked, k) + log_choose(total - marked, drawn - k)
 
-    mean = marked * drawn / F.greatest(total, F.lit(1))
+    mean = marked.cast("double") * drawn / F.greatest(total, F.lit(1))
     reach = 12 * F.sqrt(mean * (1 - marked / F.greatest(total, F.lit(1)))) + 12
     low = F.greatest(F.lit(0), drawn - (total - marked), F.floor(mean - reach)).cast("int")
     high = F.least(marked, drawn, F.ceil(mean + reach)).cast("int")
@@ -95,7 +95,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     while width > 1:
         middle = ((F.col("low") + F.col("high")) / 2).cast("int")
         all_blocks = F.aggregate("blocks", F.lit(0), lambda s, b: s + b)
-        room = F.round(all_blocks * (middle - F.col("low")) / (F.col("high") - F.col("low"))).cast("int")
+        room = F.round(all_blocks.cast("double") * (middle - F.col("low")) / (F.col("high") - F.col("low"))).cast("int")
         start = F.struct(all_blocks.alias("total"), room.alias("room"), F.slice("blocks", 1, 0).alias("left"))
 
         def draw(state: Column, blocks: Column) -> Column:

@@ -56,7 +56,7 @@ def test_hypergeometric_distribution(spark, total, marked, drawn):
         assert abs(got[k] / n - want) < 2 / n + 1e-6
 
 
-@pytest.mark.parametrize("total, marked, drawn", [(3000, 1500, 1500)])
+@pytest.mark.parametrize("total, marked, drawn", [(3000, 1500, 1500), (400_000, 12_000, 200_000)])
 def test_hypergeometric_mean_of_many_blocks(spark, total, marked, drawn):
     n = 500
     draw = hypergeometric(F.lit(total), F.lit(marked), F.lit(drawn), (F.col("id") + 0.5) / n)
