@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from test_registers import DECEMBER, JUNE, write_rows
 
@@ -53,6 +54,19 @@ def test_profile_of_full_and_empty_columns(spark, tmp_path):
     assert len(got) == len(LEDGER_SCHEMA) - 5
 
 
+def test_profile_counts_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    batches = [pa.record_batch({"ledger": ["a"] * 4, "line": ["x", "x", None, str(i)]}) for i in range(5)]
+    monkeypatch.setattr(overviews, "COUNTED_ROWS", 8)
+    found = [r for b in overviews.count_values(["ledger"], ["line"])(iter(batches)) for r in b.to_pylist()]
+    assert [r["n"] for r in found if r["value"] == "x"] == [4, 4, 2] and sum(r["n"] for r in found) == 20
+    # more rows are added up by more tasks
+    monkeypatch.setattr(overviews, "CELLS_PER_TASK", len(LEDGER_SCHEMA) - 5)
+    write_rows(spark, tmp_path, [row("payments", "a", i, line=str(i % 3)) for i in range(6)])
+    profile = overviews.profile_ledgers(spark, str(tmp_path))
+    assert ", 7), REPARTITION_BY_NUM" in profile._jdf.queryExecution().executedPlan().toString()
+    assert profile.where("column_name = 'line'").first().top_count == 2
+
+
 def test_findings_followup(spark, tmp_path):
     log = [(r, "payments", "a", "f", 1, c) for r, c in [("r1", "A1"), ("r1", "B1"), ("r2", "A1"), ("r4", "A1")]]
     spark.createDataFrame(log, "run_id string, audit string, rule string, source string, row_id long, cell string").write.parquet(f"{tmp_path}/findings_log.parquet")
