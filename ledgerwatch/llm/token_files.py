@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -27,46 +28,74 @@ from ledgerwatch.llm.words import slices
 
 LIMIT = 20  # bits of the longest code; the decoding table has 2**LIMIT entries
 STRIDE = 256
-BLOCK = 1 << 16  # ids after which a block ends; a longer document is a block of its own
+BLOCK = 1 << 18  # ids after which a block ends; a longer document is a block of its own
 HELD = 1 << 22  # characters of text whose ids a task remembers
 WHITE = r"\t-\r\x20\x85\xa0  -     　"
-PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+LETTERS, DIGITS, MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", "0-9", r"!-&(-/:-@\[-`{-~"  # no apostrophe, which may begin a word like 's
+PIECE = re.compile(f" ?+(?:[{LETTERS}{DIGITS}]++(?![^{MARKS}{WHITE}])|[{MARKS}]++(?![^{LETTERS}{DIGITS}{WHITE}])|[^{WHITE}]++)"
+                   f"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
+WORD = re.compile(f" ?(?:[{LETTERS}]+|[{DIGITS}]+|[{MARKS}]+)")  # pieces that a byte-level tokenizer doesn't split further
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: The character by which byte-level vocabularies write each byte.
+BYTE_NAMES = {b: chr(b) for b in PRINTED} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)}.difference(PRINTED)))}
+
+
+class KnownPieces(dict):
+    """The ids of pieces of text; those of a new piece are found when they are first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode, self.held = encode, 0
+
+    def __missing__(self, piece: str) -> bytes:
+        self.held += len(piece)
+        self[piece] = ids = self.encode(piece)
+        return ids
 
 
 class Encoder:
     """Encodes texts with a tokenizer file; special tokens' strings in a text are ordinary text.
 
-    A byte-level tokenizer starts a new word at every run of white space, so the ids of a text are those of its
-    pieces, and frequent pieces are encoded once. Texts of any other tokenizer are encoded whole.
+    A byte-level tokenizer starts a new word at white space and between letters and punctuation, so the ids of a
+    text are those of its pieces, and frequent pieces are encoded once. Texts of any other tokenizer are encoded whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, stored: type = np.uint32):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.stored = Tokenizer.from_file(path), stored
         self.tokenizer.encode_special_tokens = True
         parts = json.loads(self.tokenizer.to_str())
         split = parts["pre_tokenizer"] or {}
         self.in_pieces = (not parts["normalizer"] and split.get("type") == "ByteLevel"
                           and split.get("use_regex", True) and not split["add_prefix_space"])
-        self.known: dict[str, bytes] = {}
-        self.held = 0
+        self.model = self.tokenizer.model
+        self.known = KnownPieces(self.encode_piece)
+
+    def encode_whole(self, text: str) -> bytes:
+        return array(np.dtype(self.stored).char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of one piece; single words go straight to the tokenizer's model."""
+        if not WORD.fullmatch(piece):
+            return self.encode_whole(piece)
+        name = piece.encode().decode("latin-1").translate(BYTE_NAMES)
+        return array(np.dtype(self.stored).char, [token.id for token in self.model.tokenize(name)]).tobytes()
+
+    def encode_bytes(self, text: str) -> bytes:
+        """The ids of a text as values of the type ``stored``."""
+        if not self.in_pieces:
+            return self.encode_whole(text)
+        if self.known.held > HELD:
+            self.known = KnownPieces(self.encode_piece)
+        return b"".join(map(self.known.__getitem__, PIECE.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = PIECE.findall(text) if self.in_pieces else [text]
-        new = list(set(pieces).difference(self.known))
-        for piece, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(encoding.ids, np.uint32).tobytes()
-            self.held += len(piece)
-        ids = np.frombuffer(b"".join([self.known[p] for p in pieces]), np.uint32)
-        if self.held > HELD:
-            self.known, self.held = {}, 0
-        return ids
+        return np.frombuffer(self.encode_bytes(text), self.stored)
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, stored: type = np.uint32) -> Encoder:
     """A worker's encoder, kept from task to task."""
-    return Encoder(path)
+    return Encoder(path, stored)
 
 
 def id_type(top: int) -> type:
@@ -77,9 +106,9 @@ def id_type(top: int) -> type:
 def tokenize(path: str, end_id: int, stored: type):
     """Tasks that turn (doc_id, text) into (doc_id, ids), with the end id behind each document's ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(path).encode, np.array([end_id], stored)
+        encode, end = encoder(path, stored).encode_bytes, np.array([end_id], stored).tobytes()
         for batch in slices(batches):
-            ids = [np.append(encode(t or "").astype(stored), end).tobytes() for t in batch.column(1).to_pylist()]
+            ids = [encode(t or "") + end for t in batch.column(1).to_pylist()]
             yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())})
     return run
 
@@ -145,11 +174,11 @@ class Codes:
         width = np.int64(1) << (self.limit - self.lengths)
         fill = (1 << self.limit) - int(width.sum())
         return (np.append(np.repeat(self.ids, width), np.zeros(fill, np.uint32)),
-                np.append(np.repeat(self.lengths, width), np.ones(fill, np.int64)))
+                np.append(np.repeat(self.lengths.astype(np.uint8), width), np.ones(fill, np.uint8)))
 
 
-def pack(code: np.ndarray, length: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Codes one after the other as whole bytes, and the bit at which every ``STRIDE``-th starts."""
+def pack(code: np.ndarray, length: np.ndarray, marked: np.ndarray | slice = slice(None, None, STRIDE)) -> tuple[bytes, np.ndarray]:
+    """Codes one after the other as whole bytes, and the bits at which the marked ones (every ``STRIDE``-th) start."""
     ends = np.cumsum(length)
     starts = ends - length
     total = int(ends[-1]) if len(ends) else 0
@@ -161,33 +190,22 @@ def pack(code: np.ndarray, length: np.ndarray) -> tuple[bytes, np.ndarray]:
         words[word[first]] = np.bitwise_or.reduceat(left >> shift, first)
         over = (starts & 63) + length > 64
         words[word[over] + 1] |= left[over] << (np.uint64(64) - shift[over])
-    return words.astype(">u8").tobytes()[: (total + 7) // 8], starts[::STRIDE]
-
-
-def compress(codes: Codes, stored: type):
-    """Tasks that turn (doc_id, ids) into the document's number of ids, code bytes and checkpoints."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, length = codes.by_id
-        for batch in slices(batches):
-            ids = [np.frombuffer(i.as_buffer(), stored) for i in batch.column(1)]
-            packed = [pack(code[i], length[i]) for i in ids]
-            yield pa.record_batch({
-                "doc_id": batch.column(0), "n": pa.array(map(len, ids), pa.int64()),
-                "bits": pa.array([p[0] for p in packed], pa.binary()),
-                "checkpoints": pa.array([p[1] for p in packed], pa.list_(pa.int64()))})
-    return run
+    return words.astype(">u8").tobytes()[: (total + 7) // 8], starts[marked]
 
 
 BLOCKS = "part int, block int, first long, n_ids long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"
 
 
-def lay_blocks(block_ids: int):
-    """Tasks that join their sorted documents to blocks; ``first`` counts the ids before a block in its part."""
-    def row(part: int, block: int, first: int, docs: list) -> pa.RecordBatch:
-        ids, lengths, bits, points = zip(*docs, strict=True)
-        places = 8 * np.cumsum([0, *map(len, bits[:-1])])
-        points = np.concatenate([p + at for p, at in zip(points, places, strict=True)])
-        values = [part, block, first, sum(lengths), ids, lengths, points, b"".join(bits)]
+def lay_blocks(codes: Codes, stored: type, block_ids: int):
+    """Tasks that compress their sorted documents and join them to blocks; ``first`` counts the ids before a block in its part."""
+    code, length = codes.by_id
+
+    def row(part: int, block: int, first: int, docs: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
+        doc_ids, lengths, ids = [d[0] for d in docs], [len(d[1]) for d in docs], np.concatenate([d[1] for d in docs])
+        begins = np.cumsum([0, *lengths[:-1]])
+        marked = np.concatenate([np.arange(at, at + n, STRIDE) for at, n in zip(begins.tolist(), lengths, strict=True)])
+        bits, points = pack(code[ids], length[ids], marked)
+        values = [part, block, first, len(ids), doc_ids, lengths, points, bits]
         types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary()]
         return pa.record_batch([pa.array([v], t) for v, t in zip(values, types, strict=True)],
                                [column.split()[0] for column in BLOCKS.split(", ")])
@@ -195,9 +213,9 @@ def lay_blocks(block_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, first, held, docs = TaskContext.get().partitionId(), 0, 0, 0, []
         for batch in batches:
-            for doc, n, bits, points in zip(*[batch.column(i) for i in range(4)], strict=True):
-                docs.append((doc.as_py(), n.as_py(), bits.as_py(), points.values.to_numpy()))
-                held += docs[-1][1]
+            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                docs.append((doc, np.frombuffer(ids.as_buffer(), stored)))
+                held += len(docs[-1][1])
                 if held >= block_ids:
                     yield row(part, block, first, docs)
                     block, first, held, docs = block + 1, first + held, 0, []
@@ -256,9 +274,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     ids, lengths = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64))
     docs.sparkSession.createDataFrame(
         list(zip(ids.tolist(), lengths.tolist(), strict=True)), "id long, length int").coalesce(1).write.parquet(f"{path}/codes")
-    packed = tokens.mapInArrow(compress(Codes(ids, lengths), stored), "doc_id long, n long, bits binary, checkpoints array<long>")
-    order = ["doc_id", F.xxhash64("bits")]
-    packed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lay_blocks(block_ids), BLOCKS).write.parquet(f"{path}/blocks")
+    # sorted before they are compressed, since Spark reads the rows twice to find the ranges
+    order = ["doc_id", F.xxhash64("ids")]
+    tokens.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        lay_blocks(Codes(ids, lengths), stored, block_ids), BLOCKS).write.parquet(f"{path}/blocks")
     scratch.drop(tokens)
 
 
@@ -275,7 +294,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     docs = blocks.select("part", "first", "doc_ids", "lengths", "checkpoints", "bits").mapInArrow(
         read_blocks(Codes(codes["id"].to_numpy(np.int64), codes["length"].to_numpy(np.int64))),
         "part int, doc_id long, start long, n_tokens long, ids binary")
-    return docs.join(parts, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return docs.join(F.broadcast(parts), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def summarise_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

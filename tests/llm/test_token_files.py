@@ -45,7 +45,7 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer_file):
         if c.isspace() or unicodedata.category(c) in ("Cc", "Cf"):
             text = f"!{c}!{c}{c}a {c}12{c}"
             assert encoder.encode(text).tolist() == whole(tokenizer_file, text), hex(ord(c))
-    for text in ["<|end|> w12", " w12<|end|>'s  ", "!!  !! w12's 12\n\n w1 \t w12 ", *filter(None, ODD_TEXTS)]:
+    for text in ["<|end|> w12", " w12<|end|>'s  ", "w12's!'s (w12)!!\n w12!!'ll  !!w12é!!\u0301 é\u0301!w12αw12 \x1c _w12_\r\n\n", "!!  !! w12's 12\n\n w1 \t w12 ", *filter(None, ODD_TEXTS)]:
         assert encoder.encode(text).tolist() == whole(tokenizer_file, text)
         assert "".join(PIECE.findall(text)) == text
 
@@ -121,3 +121,16 @@ def test_other_tokenizers_encode_whole_texts(tmp_path):
     tokenizer.save(str(tmp_path / "whole.json"))
     assert json.loads((tmp_path / "whole.json").read_text())["pre_tokenizer"] is None
     assert token_files.Encoder(str(tmp_path / "whole.json")).encode("a b").tolist() == [0]
+
+
+def test_words_are_encoded_once_whatever_punctuation_follows(tokenizer_file):
+    encoder = Encoder(tokenizer_file)
+    encoder.encode(" w1 w12 w1, w12. w1!! w12) (w1 w12 w1; w12: w1")
+    assert {p for p in encoder.known if "w" in p} == {" w1", " w12", "w1"}
+
+
+def test_documents_are_not_shuffled_when_read(spark, tokenizer_file, tmp_path, capsys):
+    docs = spark.createDataFrame([(1, "w12"), (2, "w1")], "doc_id long, text string")
+    write_token_files(docs, f"{tmp_path}/c", tokenizer_file, end_id=2)
+    read_token_files(spark, f"{tmp_path}/c").explain()
+    assert "SortMergeJoin" not in (plan := capsys.readouterr().out) and "BroadcastHashJoin" in plan
