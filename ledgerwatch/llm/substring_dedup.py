@@ -30,7 +30,10 @@ PHRASE_DOCS, STREAMED_DOCS = 200, 500  # documents that one task's automaton is
 
 
 def least_runs(words: np.ndarray) -> np.ndarray:
-    """For each window, the least hash of the runs inside it."""
+    """For each window, the run with the least hash inside it.
+
+    Least hashes crowd near zero, so they are spread again: a bitmap places keys by their top bits.
+    """
     runs = sequence_hashes(words, RUN)
     span, width = WINDOW - RUN + 1, 1
     if len(runs) < span:
@@ -38,7 +41,7 @@ def least_runs(words: np.ndarray) -> np.ndarray:
     while 2 * width <= span:
         runs, width = np.minimum(runs[:-width], runs[width:]), 2 * width
     rest = span - width
-    return np.minimum(runs[: len(runs) - rest], runs[rest:]) if rest else runs
+    return mix(np.minimum(runs[: len(runs) - rest], runs[rest:]) if rest else runs)
 
 
 def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

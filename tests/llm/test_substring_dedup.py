@@ -1,6 +1,8 @@
 import random
 
-from ledgerwatch.llm.substring_dedup import remove_repeated_passages
+import numpy as np
+
+from ledgerwatch.llm.substring_dedup import least_runs, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, edited, sentence, words
 
 
@@ -38,3 +40,11 @@ def test_equals_brute_force(spark):
     want = brute_force(rows)
     assert got == want and sum(w[1] > 0 for w in want.values()) > 80
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_least_runs_spread_over_a_bitmap():
+    words = np.random.default_rng(4).integers(1, 1 << 63, 200_000, np.uint64)
+    runs = np.unique(least_runs(words))
+    assert len(runs) > 10_000
+    filled = np.bincount((runs >> np.uint64(60)).astype(int), minlength=16) / len(runs)
+    assert filled.min() > 0.05 and filled.max() < 0.08
